@@ -47,7 +47,7 @@ def _field_value(raw: Column, data_type) -> Column:
 
 
 def parse_delimited(df: DataFrame, column: str, schema: StructType | str,
-                    sep: str = CUSTOM_SEPARATOR) -> DataFrame:
+                    sep: str = CUSTOM_SEPARATOR, keep: list[str] | None = None) -> DataFrame:
     """Split ``column`` into the fields of ``schema``.
 
     The line is split into at most ``len(schema)`` parts, so the last field keeps any later
@@ -61,4 +61,4 @@ def parse_delimited(df: DataFrame, column: str, schema: StructType | str,
     return df.select(*[
         _field_value(F.get(parts, i), field.dataType).alias(field.name)
         for i, field in enumerate(schema.fields)
-    ])
+    ], *(keep or []))

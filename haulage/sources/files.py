@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,6 +51,16 @@ JSON_READ_OPTIONS = {
 }
 
 
+def file_path_column() -> Column:
+    """The path of the file a row was read from, with URI escapes undone ('+' is kept)."""
+    raw = F.col("_metadata.file_path")
+    return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
+
+
+def _with_path(df: DataFrame, with_path: bool) -> DataFrame:
+    return df.withColumn("path", file_path_column()) if with_path else df
+
+
 def _as_list(paths: Paths) -> list[str]:
     if isinstance(paths, str):
         return [paths]
@@ -68,39 +78,47 @@ def _reader(spark: SparkSession, schema: StructType | str | None, options: dict)
 
 
 def read_csv(spark: SparkSession, paths: Paths, *, multiline: bool = True,
-             schema: StructType | str | None = None, **options) -> DataFrame:
+             schema: StructType | str | None = None, with_path: bool = False,
+             **options) -> DataFrame:
     """Headerless CSV; without a schema the columns are _c0.._cN, all strings."""
     opts = {**CSV_READ_OPTIONS, "multiLine": str(multiline).lower(), **options}
-    return _reader(spark, schema, opts).csv(_as_list(paths))
+    return _with_path(_reader(spark, schema, opts).csv(_as_list(paths)), with_path)
 
 
 def read_json(spark: SparkSession, paths: Paths, *, multiline: bool = False,
-              schema: StructType | str | None = None, **options) -> DataFrame:
+              schema: StructType | str | None = None, with_path: bool = False,
+              **options) -> DataFrame:
     """JSON Lines by default; ``multiline=True`` reads one JSON value per file, where an
     object is one row and a top-level array one row per element."""
     opts = {**JSON_READ_OPTIONS, "multiLine": str(multiline).lower(), **options}
-    return _reader(spark, schema, opts).json(_as_list(paths))
+    return _with_path(_reader(spark, schema, opts).json(_as_list(paths)), with_path)
 
 
-def read_parquet(spark: SparkSession, paths: Paths, *, schema=None, **options) -> DataFrame:
-    return _reader(spark, schema, options).parquet(*_as_list(paths))
+def read_parquet(spark: SparkSession, paths: Paths, *, schema=None, with_path: bool = False,
+                 **options) -> DataFrame:
+    return _with_path(_reader(spark, schema, options).parquet(*_as_list(paths)), with_path)
 
 
-def read_orc(spark: SparkSession, paths: Paths, *, schema=None, **options) -> DataFrame:
-    return _reader(spark, schema, options).orc(_as_list(paths))
+def read_orc(spark: SparkSession, paths: Paths, *, schema=None, with_path: bool = False,
+             **options) -> DataFrame:
+    return _with_path(_reader(spark, schema, options).orc(_as_list(paths)), with_path)
 
 
-def read_avro(spark: SparkSession, paths: Paths, *, schema=None, **options) -> DataFrame:
-    return _reader(spark, schema, options).format(AVRO_SOURCE).load(_as_list(paths))
+def read_avro(spark: SparkSession, paths: Paths, *, schema=None, with_path: bool = False,
+              **options) -> DataFrame:
+    return _with_path(_reader(spark, schema, options).format(AVRO_SOURCE)
+                      .load(_as_list(paths)), with_path)
 
 
-def read_text(spark: SparkSession, paths: Paths, **options) -> DataFrame:
-    """One ``value`` row per line; blank lines are kept as ''."""
-    return _reader(spark, None, options).text(_as_list(paths))
+def read_text(spark: SparkSession, paths: Paths, *, with_path: bool = False,
+              **options) -> DataFrame:
+    """One ``value`` row per line; LF, CRLF and a bare CR end a line; blank lines are
+    kept as ''."""
+    return _with_path(_reader(spark, None, options).text(_as_list(paths)), with_path)
 
 
 def read_custom(spark: SparkSession, paths: Paths, *, schema: StructType | str | None = None,
-                **options) -> DataFrame:
+                with_path: bool = False, **options) -> DataFrame:
     """The custom line format.
 
     Without a schema: one ``Value`` row per line, nothing split. With a schema: each line
@@ -108,27 +126,31 @@ def read_custom(spark: SparkSession, paths: Paths, *, schema: StructType | str |
     pipes); a missing field or the token ``\\N`` is null and a field that does not convert
     to its column's type is null.
     """
-    lines = read_text(spark, paths, **options)
+    lines = read_text(spark, paths, with_path=with_path, **options)
+    extra = ["path"] if with_path else []
     if schema is None:
-        return lines.select(F.col("value").alias("Value"))
-    return parse_delimited(lines, "value", schema)
+        return lines.select(F.col("value").alias("Value"), *extra)
+    return parse_delimited(lines, "value", schema, keep=extra)
 
 
 def read_format(spark: SparkSession, fmt: str, paths: Paths, *, multiline: bool | None = None,
-                schema: StructType | str | None = None, **options) -> DataFrame:
-    """Read ``paths`` in the named format (case-insensitive)."""
+                schema: StructType | str | None = None, with_path: bool = False,
+                **options) -> DataFrame:
+    """Read ``paths`` in the named format (case-insensitive). ``multiline`` None means the
+    format's default: on for CSV, off for JSON."""
     f = get_format(fmt)
+    kw = {"with_path": with_path, **options}
     if f.name == "csv":
         return read_csv(spark, paths, multiline=True if multiline is None else multiline,
-                        schema=schema, **options)
+                        schema=schema, **kw)
     if f.name == "json":
-        return read_json(spark, paths, multiline=bool(multiline), schema=schema, **options)
+        return read_json(spark, paths, multiline=bool(multiline), schema=schema, **kw)
     if f.name == "parquet":
-        return read_parquet(spark, paths, schema=schema, **options)
+        return read_parquet(spark, paths, schema=schema, **kw)
     if f.name == "orc":
-        return read_orc(spark, paths, schema=schema, **options)
+        return read_orc(spark, paths, schema=schema, **kw)
     if f.name == "avro":
-        return read_avro(spark, paths, schema=schema, **options)
+        return read_avro(spark, paths, schema=schema, **kw)
     if f.name == "text":
-        return read_text(spark, paths, **options)
-    return read_custom(spark, paths, schema=schema, **options)
+        return read_text(spark, paths, **kw)
+    return read_custom(spark, paths, schema=schema, **kw)
