@@ -120,3 +120,22 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first twenty listing rows by object_id."""
     from haulage.functions.inspect import preview
     return preview(load_table(spark, tables_dir, "objects"), 20, order_by=["object_id"])
+
+
+def format_profile(objects: DataFrame) -> DataFrame:
+    """Per bucket, area (second key segment) and file extension: how many current objects
+    and bytes carry each declared content type -- a quick way to spot uploads whose declared
+    type does not match their name before they are copied."""
+    cur = current_objects(objects)
+    name = last_segment("object_key")
+    extension = F.when(F.instr(name, ".") > 1,
+                       F.lower(F.substring(name, F.instr(name, ".") + 1, 1 << 30))) \
+        .otherwise(F.lit(""))
+    return (cur.groupBy("bucket_name", F.get(segments("object_key"), 1).alias("area"),
+                        extension.alias("extension"),
+                        F.coalesce("content_type", F.lit("(none)")).alias("content_type"))
+            .agg(F.count(F.lit(1)).alias("objects"), F.sum("size_bytes").alias("bytes")))
+
+
+def format_profile_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return format_profile(load_table(spark, tables_dir, "objects"))
