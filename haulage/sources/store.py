@@ -80,3 +80,24 @@ def open_bucket(spark: SparkSession, buckets: DataFrame, uri: str, access_key: s
     configure_bucket(spark, bucket_of(uri), settings)
     require_bucket(spark, uri)
     return settings
+
+
+def configure_object_store(spark: SparkSession, endpoint: str, access_key: str | None = None,
+                           secret_key: str | None = None, path_style: bool = True,
+                           buckets: list[str] | None = None) -> StoreSettings:
+    """Point s3a at an S3-compatible endpoint: for the given buckets only, or for every
+    bucket of the session when ``buckets`` is None. Keys are never logged."""
+    settings = StoreSettings(endpoint, path_style, access_key, secret_key)
+    if buckets:
+        for b in buckets:
+            configure_bucket(spark, b, settings)
+        return settings
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.s3a.endpoint", endpoint)
+    conf.set("fs.s3a.path.style.access", str(path_style).lower())
+    if access_key is not None:
+        conf.set("fs.s3a.access.key", access_key)
+    if secret_key is not None:
+        conf.set("fs.s3a.secret.key", secret_key)
+    log.info("s3a uses endpoint %s (path style %s)", endpoint, path_style)
+    return settings
