@@ -110,7 +110,7 @@ def write_avro_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct line of the line table through text files and back."""
     lines = (load_table(spark, tables_dir, "file_lines")
-             .dropDuplicates(["object_id", "line_no"]).select("line"))
+             .select("object_id", "line_no", "line").distinct().select("line"))
     return text_round_trip(lines, scratch_folder(spark, "text"))
 
 

@@ -44,7 +44,7 @@ def extension_of(key) -> F.Column:
 
 def head_features(file_lines: DataFrame, head: int = HEAD_LINES) -> DataFrame:
     """Per object: statistics of its first ``head`` lines (line_no <= head), one row each."""
-    first = distinct_lines(file_lines).where(F.col("line_no") <= head)
+    first = distinct_lines(file_lines.where(F.col("line_no") <= head), ["line"])
     line = F.col("line")
     length = F.greatest(F.length(line), F.lit(1))
     commas = F.length(line) - F.length(F.regexp_replace(line, ",", ""))

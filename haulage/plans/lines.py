@@ -27,8 +27,10 @@ LINE_KEY = ["object_id", "line_no"]
 TWO_POW_64 = 18446744073709551616
 
 
-def distinct_lines(file_lines: DataFrame) -> DataFrame:
-    return file_lines.dropDuplicates(LINE_KEY)
+def distinct_lines(file_lines: DataFrame, columns=("line", "eol")) -> DataFrame:
+    """Each (object_id, line_no) once, with the given columns. Repeated rows are identical
+    copies, so a distinct over the pruned columns is a hash aggregate on its keys."""
+    return file_lines.select(*LINE_KEY, *columns).distinct()
 
 
 def _eol_bytes(eol) -> F.Column:
@@ -38,7 +40,7 @@ def _eol_bytes(eol) -> F.Column:
 def object_line_counts(file_lines: DataFrame, objects: DataFrame) -> DataFrame:
     """Per object: lines, blank lines (empty or spaces and tabs only) and content bytes
     (UTF-8 line bytes plus line-end bytes), with its bucket and key from the listing."""
-    per_object = (distinct_lines(file_lines).groupBy("object_id").agg(
+    per_object = (distinct_lines(file_lines, ["line", "eol"]).groupBy("object_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("line").rlike("^[ \\t]*$")).alias("blank_lines"),
         F.sum(F.octet_length("line") + _eol_bytes(F.col("eol"))).alias("content_bytes")))
@@ -62,7 +64,7 @@ def line_fingerprints(file_lines: DataFrame) -> DataFrame:
     head = F.conv(F.substring(F.sha2(F.col("line"), 256), 1, 16), 16, 10).cast("decimal(20,0)")
     total = F.pmod(F.sum(head), F.expr(f"CAST('{TWO_POW_64}' AS DECIMAL(20,0))"))
     hex_sum = F.lower(F.lpad(F.conv(total.cast("decimal(20,0)").cast("string"), 10, 16), 16, "0"))
-    return (distinct_lines(file_lines).groupBy("object_id")
+    return (distinct_lines(file_lines, ["line"]).groupBy("object_id")
             .agg(F.count(F.lit(1)).alias("lines"), hex_sum.alias("fingerprint")))
 
 
@@ -82,7 +84,8 @@ def json_line_health(file_lines: DataFrame, objects: DataFrame) -> DataFrame:
     keep = ((key.endswith(".json") | key.endswith(".JSON") | key.endswith(".jsonl")
              | key.endswith(".json.gz"))
             & nth_segment(key, 1).isin("catalog", "swatches"))
-    lines = distinct_lines(file_lines).join(_listed_ids(objects, keep), "object_id")
+    lines = distinct_lines(file_lines.join(_listed_ids(objects, keep), "object_id", "left_semi"),
+                           ["line"])
     blank = is_blank("line")
     good = ~blank & json_object_map("line").isNotNull()
     bad = ~blank & ~good
@@ -104,7 +107,8 @@ def catalog_json_lines(file_lines: DataFrame, objects: DataFrame, *, current_onl
     key = F.col("object_key")
     keep = key.endswith(".json") & (nth_segment(key, 1) == "catalog")
     listing = current_objects(objects) if current_only else objects
-    return distinct_lines(file_lines).join(_listed_ids(listing, keep), "object_id")
+    return distinct_lines(file_lines.join(_listed_ids(listing, keep), "object_id", "left_semi"),
+                          ["line"])
 
 
 def exact_line_copies(file_lines: DataFrame, objects: DataFrame) -> DataFrame:
@@ -165,8 +169,8 @@ def flat_swatches(file_lines: DataFrame, objects: DataFrame) -> DataFrame:
     key = F.col("object_key")
     keep = ((key.endswith(".json") | key.endswith(".json.gz"))
             & (nth_segment(key, 1) == "swatches"))
-    lines = distinct_lines(file_lines).join(
-        _listed_ids(current_objects(objects), keep), "object_id")
+    lines = distinct_lines(file_lines.join(_listed_ids(current_objects(objects), keep),
+                                           "object_id", "left_semi"), ["line"])
     rec = F.from_json("line", SWATCH_SCHEMA, {"allowSingleQuotes": "true"})
     rgba = F.col("r.code.rgba")
     return (lines.where(json_object_map("line").isNotNull())

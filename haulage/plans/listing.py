@@ -30,8 +30,9 @@ def current_objects(objects: DataFrame) -> DataFrame:
 
 
 def object_versions(objects: DataFrame) -> DataFrame:
-    """One row per listed object_id (repeated listing rows collapse)."""
-    return objects.select(*LISTING_COLUMNS).dropDuplicates(["object_id"])
+    """One row per listed object_id (repeated listing rows are identical copies, so a
+    distinct over the columns collapses them with a hash aggregate)."""
+    return objects.select(*LISTING_COLUMNS).distinct()
 
 
 def latest_versions(objects: DataFrame) -> DataFrame:
