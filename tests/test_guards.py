@@ -68,3 +68,27 @@ def test_copy_reports_schema_and_preview(spark, workdir):
     assert sorted(r.value for r in back.collect()) == sorted(f"line {i}" for i in range(30))
     assert sorted(r.value for r in read_text(spark, f"{workdir}/out").collect()) == \
         sorted(f"line {i}" for i in range(30))
+
+
+def test_save_modes(spark, workdir):
+    a = spark.createDataFrame([(1,)], "n int")
+    b = spark.createDataFrame([(2,)], "n int")
+    got = {}
+    for mode in ("overwrite", "append", "ignore", "error"):
+        dest = f"{workdir}/{mode}"
+        write_parquet(a, dest)
+        if mode == "error":
+            with pytest.raises(Exception, match="(?i)already exists"):
+                write_dataset(b, "parquet", dest, mode=mode)
+        else:
+            write_dataset(b, "parquet", dest, mode=mode)
+        got[mode] = sorted(r.n for r in read_parquet(spark, dest).collect())
+    assert got == {"overwrite": [2], "append": [1, 2], "ignore": [1], "error": [1]}
+
+
+def test_json_defaults_to_lines_and_documents_are_an_option(spark, workdir):
+    write_lines(f"{workdir}/j/a.json", ['{"a": 1}', '{"a": 2}'])
+    write_lines(f"{workdir}/d/b.json", ["[", ' {"a": 3},', ' {"a": 4}', "]"])
+    from haulage.sources.files import read_json
+    assert sorted(r.a for r in read_json(spark, f"{workdir}/j").collect()) == [1, 2]
+    assert sorted(r.a for r in read_json(spark, f"{workdir}/d", multiline=True).collect()) == [3, 4]

@@ -38,3 +38,32 @@ def test_bucket_of():
     assert bucket_of("s3a://landing/a/b") == "landing"
     with pytest.raises(ValueError):
         bucket_of("/data/landing/a")
+
+
+def test_copy_through_a_mounted_bucket_and_missing_bucket(spark, workdir):
+    """A Hadoop view-file-system mount stands in for the store: s3a://<bucket> is a local
+    folder, so the copy runs end to end without a server."""
+    import os
+
+    from haulage.operators.transfer import copy_dataset
+    from haulage.sources.store import open_bucket
+    from tests.fixtures import write_lines
+
+    bucket = "mounted" + os.path.basename(workdir).replace("_", "").replace("-", "").lower()
+    os.makedirs(f"{workdir}/store")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.s3a.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    conf.set("fs.s3a.impl.disable.cache", "true")
+    conf.set("mapreduce.outputcommitter.factory.scheme.s3a",
+             "org.apache.hadoop.mapreduce.lib.output.FileOutputCommitterFactory")
+    conf.set(f"fs.viewfs.mounttable.{bucket}.linkFallback", f"file://{workdir}/store")
+    buckets = spark.createDataFrame([(bucket, "https://store.example.invalid", True)],
+                                    "bucket_name string, endpoint string, path_style boolean")
+    write_lines(f"{workdir}/local/a.txt", ["x", "y"])
+    open_bucket(spark, buckets, f"s3a://{bucket}/up", ACCESS, SECRET)
+    up = copy_dataset(spark, "text", f"{workdir}/local", f"s3a://{bucket}/up")
+    assert sorted(r.value for r in up.collect()) == ["x", "y"]
+    down = copy_dataset(spark, "text", f"s3a://{bucket}/up", f"{workdir}/down")
+    assert sorted(r.value for r in down.collect()) == ["x", "y"]
+    with pytest.raises(BucketNotFoundError):
+        open_bucket(spark, buckets, "s3a://nosuch-bucket/x", ACCESS, SECRET)
