@@ -58,7 +58,7 @@ def copy_dataset(spark: SparkSession, fmt: str, source: str | list[str], destina
     f = get_format(fmt)
     df = read_dataset(spark, f.name, source, multiline=multiline, schema=schema,
                       **(read_options or {}))
-    rows, first = report_dataset(df, preview_rows)
+    rows, first = report_dataset(df, preview_rows) if preview_rows else (schema_rows(df.schema), [])
     if report is not None:
         report.fmt, report.destination = f.name, destination
         report.source = [source] if isinstance(source, str) else list(source)

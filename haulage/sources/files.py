@@ -91,7 +91,16 @@ def read_json(spark: SparkSession, paths: Paths, *, multiline: bool = False,
     """JSON Lines by default; ``multiline=True`` reads one JSON value per file, where an
     object is one row and a top-level array one row per element."""
     opts = {**JSON_READ_OPTIONS, "multiLine": str(multiline).lower(), **options}
-    return _with_path(_reader(spark, schema, opts).json(_as_list(paths)), with_path)
+    df = _reader(spark, schema, opts).json(_as_list(paths))
+    corrupt = opts["columnNameOfCorruptRecord"]
+    if schema is None and df.columns == [corrupt]:
+        # Nothing parsed, so every record is corrupt. Spark refuses queries that read only
+        # the corrupt-record column from raw files; the same rows come from a text scan.
+        text = read_text(spark, paths, with_path=with_path, wholetext=str(multiline).lower())
+        keep = ["path"] if with_path else []
+        return (text.where(F.trim(F.col("value"), F.lit(" \t\r\n")) != "")
+                .select(F.col("value").alias(corrupt), *keep))
+    return _with_path(df, with_path)
 
 
 def read_parquet(spark: SparkSession, paths: Paths, *, schema=None, with_path: bool = False,

@@ -58,7 +58,8 @@ def assert_same(df, sql: str, tables_dir: str):
     assert df.columns == cols, (df.columns, cols)
     got = norm_rows(df.collect())
     want = norm_rows(expected)
-    assert len(got) == len(want), (len(got), len(want))
-    missing = [r for r in want if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(want)][:3]
-    assert got == want, {"missing": missing, "extra": extra}
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:3]
+        extra = [r for r in got if r not in want_set][:3]
+        raise AssertionError({"rows": (len(got), len(want)), "missing": missing, "extra": extra})

@@ -92,3 +92,12 @@ def test_json_defaults_to_lines_and_documents_are_an_option(spark, workdir):
     from haulage.sources.files import read_json
     assert sorted(r.a for r in read_json(spark, f"{workdir}/j").collect()) == [1, 2]
     assert sorted(r.a for r in read_json(spark, f"{workdir}/d", multiline=True).collect()) == [3, 4]
+
+
+def test_json_with_nothing_parsable_keeps_every_record_as_corrupt(spark, workdir):
+    from haulage.sources.files import read_json
+    write_lines(f"{workdir}/j/a.json", ["[", ' {"a": 3,}', "", "]"])
+    rows = read_json(spark, f"{workdir}/j").collect()
+    assert sorted(r._corrupt_record for r in rows) == sorted(["[", ' {"a": 3,}', "]"])
+    back = copy_dataset(spark, "json", f"{workdir}/j", f"{workdir}/copy")
+    assert sorted(r._corrupt_record for r in back.collect()) == sorted(["[", ' {"a": 3,}', "]"])
