@@ -23,8 +23,8 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 def compact_parquet_folders(spark: SparkSession, files: Sequence[str], root: str, destination: str,
                             target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the Parquet ``files`` (under ``root``) grouped by their folder into
-    ``destination``/folder=<folder relative to root>/, and return the rewritten rows with
-    their ``folder``."""
+    ``destination``/folder_key=<hash of the folder>/, and return the rewritten rows with
+    their ``folder`` (relative to root)."""
     root = root.rstrip("/")
     scan = read_parquet(spark, list(files))
     data_cols = scan.columns
@@ -44,11 +44,12 @@ def compact_parquet_folders(spark: SparkSession, files: Sequence[str], root: str
     planned = (rows.drop("_file", "_size").join(sizes, "folder")
                .withColumn("_slot", F.pmod(F.xxhash64(*hashable), F.col("_slots")))
                .drop("_slots"))
+    # Folder paths can be far longer than a file name may be, so each rewritten folder is
+    # named by a hash of its path; the path itself is kept as a column in the files.
     (planned.repartition(int(slots), "folder", "_slot").drop("_slot")
-     .write.mode("overwrite").partitionBy("folder").parquet(destination))
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in scan.schema.fields]
-                       + ["folder string"])
-    return spark.read.schema(schema).parquet(destination)
+     .withColumn("folder_key", F.xxhash64("folder"))
+     .write.mode("overwrite").partitionBy("folder_key").parquet(destination))
+    return spark.read.parquet(destination).drop("folder_key")
 
 
 def _escape(text: str) -> str:

@@ -32,8 +32,10 @@ def test_compaction_keeps_rows_and_limits_files(spark, workdir):
     out = compact_parquet_folders(spark, files, f"{workdir}/src", f"{workdir}/out", target)
     assert sorted((r.folder, r.id) for r in out.collect()) == sorted(
         [(f, i) for f in ("b/f1", "b/f2/deep") for i in range(300)])
+    keys = {r.folder: r.k for r in spark.read.parquet(f"{workdir}/out")
+            .selectExpr("folder", "folder_key as k").distinct().collect()}
     for folder, size in sizes.items():
-        d = f"{workdir}/out/folder={folder.replace('/', '%2F')}"
+        d = f"{workdir}/out/folder_key={keys[folder]}"
         n = len([f for f in os.listdir(d) if f.endswith(".parquet")])
         assert 1 <= n <= math.ceil(size / target)
 
