@@ -49,15 +49,22 @@ def approx_distinct_ids_per_genre(spark: SparkSession, tables_dir: str) -> DataF
     return distinct_ids_per_genre(load_table(spark, tables_dir, "catalog_records"))
 
 
-def records_of(records: DataFrame, objects: DataFrame, bucket: str,
-               suffixes: tuple[str, ...] = (".parquet", ".orc", ".avro")) -> DataFrame:
-    """Catalog rows, without object_id, of the current objects of ``bucket`` whose key
-    ends in one of ``suffixes``."""
-    key = F.col("object_key")
+COLUMNAR_SUFFIXES = (".parquet", ".orc", ".avro")
+
+
+def _columnar(key: Column, suffixes) -> Column:
     keep = F.lit(False)
     for s in suffixes:
         keep = keep | key.endswith(s)
-    ids = (current_objects(objects).where((F.col("bucket_name") == bucket) & keep)
+    return keep
+
+
+def records_of(records: DataFrame, objects: DataFrame, bucket: str,
+               suffixes: tuple[str, ...] = COLUMNAR_SUFFIXES) -> DataFrame:
+    """Catalog rows, without object_id, of the current objects of ``bucket`` whose key
+    ends in one of ``suffixes``."""
+    ids = (current_objects(objects, ["object_id"])
+           .where((F.col("bucket_name") == bucket) & _columnar(F.col("object_key"), suffixes))
            .select("object_id"))
     return records.join(ids, "object_id", "left_semi").drop("object_id")
 
@@ -66,12 +73,19 @@ def multiset_difference(source: DataFrame, target: DataFrame) -> DataFrame:
     """Rows whose count differs between ``source`` and ``target``: side 'missing' (more
     in source) or 'extra' (more in target) with the difference n. Nulls equal nulls and
     maps compare by their entries. One aggregation over the union, no join."""
-    cols = source.columns
-    maps = {c for c in cols if isinstance(source.schema[c].dataType, MapType)}
-    tagged = (source.select(*[comparable(source, c).alias(c) for c in cols], F.lit(1).alias("_s"),
-                            F.lit(0).alias("_t"))
-              .unionByName(target.select(*[comparable(target, c).alias(c) for c in cols],
-                                         F.lit(0).alias("_s"), F.lit(1).alias("_t"))))
+    tagged = (source.withColumn("_in_source", F.lit(True))
+              .unionByName(target.withColumn("_in_source", F.lit(False))))
+    return tagged_difference(tagged, "_in_source")
+
+
+def tagged_difference(rows: DataFrame, in_source: str) -> DataFrame:
+    """``multiset_difference`` over one DataFrame whose boolean column ``in_source`` tells
+    the two sides apart."""
+    cols = [c for c in rows.columns if c != in_source]
+    maps = {c for c in cols if isinstance(rows.schema[c].dataType, MapType)}
+    side = F.col(in_source)
+    tagged = rows.select(*[comparable(rows, c).alias(c) for c in cols],
+                         side.cast("int").alias("_s"), (~side).cast("int").alias("_t"))
     counts = tagged.groupBy(*cols).agg(F.sum("_s").alias("s"), F.sum("_t").alias("t"))
     diff = counts.where(F.col("s") != F.col("t"))
     restored = [F.map_from_entries(F.col(f"`{c}`")).alias(c) if c in maps else F.col(f"`{c}`")
@@ -81,8 +95,17 @@ def multiset_difference(source: DataFrame, target: DataFrame) -> DataFrame:
         F.abs(F.col("s") - F.col("t")).cast("bigint").alias("n"), *restored)
 
 
+def copies_difference(records: DataFrame, objects: DataFrame, source_bucket: str,
+                      target_bucket: str) -> DataFrame:
+    """Multiset difference between the columnar catalog files of two buckets: one scan of
+    the records, one join to the current objects of both buckets, one aggregation."""
+    ids = (current_objects(objects, ["object_id"])
+           .where(F.col("bucket_name").isin(source_bucket, target_bucket)
+                  & _columnar(F.col("object_key"), COLUMNAR_SUFFIXES))
+           .select("object_id", (F.col("bucket_name") == source_bucket).alias("_in_source")))
+    return tagged_difference(records.join(ids, "object_id").drop("object_id"), "_in_source")
+
+
 def verify_copy_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = load_table(spark, tables_dir, "catalog_records")
-    objects = load_table(spark, tables_dir, "objects")
-    return multiset_difference(records_of(records, objects, "landing"),
-                               records_of(records, objects, "archive"))
+    return copies_difference(load_table(spark, tables_dir, "catalog_records"),
+                             load_table(spark, tables_dir, "objects"), "landing", "archive")

@@ -73,7 +73,7 @@ def head_features(file_lines: DataFrame, head: int = HEAD_LINES) -> DataFrame:
 def labelled_files(objects: DataFrame, file_lines: DataFrame) -> DataFrame:
     """Current objects with text lines: key, extension, declared format (null when the
     extension names none) and the head features."""
-    cur = current_objects(objects).select("object_id", "bucket_name", "object_key")
+    cur = current_objects(objects, ["object_id"])
     known = F.create_map(*[x for k, v in FORMAT_BY_EXTENSION.items() for x in (F.lit(k), F.lit(v))])
     ext = extension_of("object_key")
     return (cur.join(head_features(file_lines), "object_id")

@@ -106,7 +106,7 @@ def catalog_json_lines(file_lines: DataFrame, objects: DataFrame, *, current_onl
     is 'catalog'), from the current objects or from any listed object."""
     key = F.col("object_key")
     keep = key.endswith(".json") & (nth_segment(key, 1) == "catalog")
-    listing = current_objects(objects) if current_only else objects
+    listing = current_objects(objects, ["object_id"]) if current_only else objects
     return distinct_lines(file_lines.join(_listed_ids(listing, keep), "object_id", "left_semi"),
                           ["line"])
 
@@ -169,7 +169,7 @@ def flat_swatches(file_lines: DataFrame, objects: DataFrame) -> DataFrame:
     key = F.col("object_key")
     keep = ((key.endswith(".json") | key.endswith(".json.gz"))
             & (nth_segment(key, 1) == "swatches"))
-    lines = distinct_lines(file_lines.join(_listed_ids(current_objects(objects), keep),
+    lines = distinct_lines(file_lines.join(_listed_ids(current_objects(objects, ["object_id"]), keep),
                                            "object_id", "left_semi"), ["line"])
     rec = F.from_json("line", SWATCH_SCHEMA, {"allowSingleQuotes": "true"})
     rgba = F.col("r.code.rgba")

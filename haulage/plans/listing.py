@@ -19,14 +19,16 @@ LISTING_COLUMNS = ["object_id", "bucket_name", "object_key", "size_bytes", "modi
                    "etag", "content_type"]
 
 
-def current_objects(objects: DataFrame) -> DataFrame:
-    """One row per (bucket_name, object_key): its current object, all listing columns."""
-    rest = [c for c in LISTING_COLUMNS if c not in ("bucket_name", "object_key",
-                                                     "modified_at", "object_id")]
+def current_objects(objects: DataFrame, columns=None) -> DataFrame:
+    """One row per (bucket_name, object_key): its current object, with the listing columns
+    asked for (all by default). Only those columns travel through the aggregation."""
+    wanted = list(columns) if columns is not None else LISTING_COLUMNS
+    rest = [c for c in wanted if c not in ("bucket_name", "object_key", "modified_at",
+                                           "object_id")]
     top = F.max(F.struct("modified_at", "object_id", *rest)).alias("top")
-    return (objects.groupBy("bucket_name", "object_key").agg(top)
-            .select("top.object_id", "bucket_name", "object_key", "top.size_bytes",
-                    "top.modified_at", "top.etag", "top.content_type"))
+    out = [c if c in ("bucket_name", "object_key") else f"top.{c}" for c in LISTING_COLUMNS
+           if c in wanted or c in ("bucket_name", "object_key")]
+    return objects.groupBy("bucket_name", "object_key").agg(top).select(*out)
 
 
 def object_versions(objects: DataFrame) -> DataFrame:
@@ -84,8 +86,8 @@ def listing_summary_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame
 def duplicate_objects(objects: DataFrame) -> DataFrame:
     """Byte-identical copies: current, non-empty objects sharing etag (any case) and size
     under two or more distinct bucket and key names. One row per member."""
-    cur = (current_objects(objects).where(F.col("size_bytes") > 0)
-           .withColumn("etag", F.lower("etag")))
+    cur = (current_objects(objects, ["object_id", "size_bytes", "etag"])
+           .where(F.col("size_bytes") > 0).withColumn("etag", F.lower("etag")))
     groups = (cur.groupBy("etag", "size_bytes").agg(F.count(F.lit(1)).alias("group_size"))
               .where(F.col("group_size") >= 2))
     return (cur.join(groups, ["etag", "size_bytes"])
@@ -102,7 +104,7 @@ def size_quantiles(objects: DataFrame, accuracy: int = 10000) -> DataFrame:
     non-empty objects. ``percentile_approx`` keeps a bounded sketch per group (rank error
     about 1/accuracy) and merges sketches map-side, so a huge bucket costs no more memory
     than a small one; each answer is a size that occurs in the bucket."""
-    cur = current_objects(objects).where(F.col("size_bytes") > 0)
+    cur = current_objects(objects, ["size_bytes"]).where(F.col("size_bytes") > 0)
     q = F.percentile_approx("size_bytes", [0.25, 0.5, 0.75, 0.99], accuracy)
     return (cur.groupBy("bucket_name")
             .agg(F.count(F.lit(1)).alias("objects"), q.alias("q"))

@@ -50,7 +50,7 @@ def _visible(name: Column) -> Column:
 def _listing_keys(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(files, folders) of the current listing: files with their parent and grandparent
     folders, and every folder prefix (the bucket root is '')."""
-    cur = current_objects(objects).select(F.col("bucket_name").alias("b"),
+    cur = current_objects(objects, []).select(F.col("bucket_name").alias("b"),
                                           F.col("object_key").alias("k"))
     parent = parent_prefix("k")
     files = cur.select("b", "k", last_segment("k").alias("name"), parent.alias("parent"),
