@@ -10,7 +10,13 @@ from haulage.sources.files import (
     read_parquet,
     read_text,
 )
-from haulage.sources.selection import InputNotFoundError, WrongExtensionError, read_dataset, resolve_input
+from haulage.sources.selection import (
+    InputNotFoundError,
+    WrongExtensionError,
+    read_dataset,
+    read_partitioned,
+    resolve_input,
+)
 
 __all__ = [
     "InputNotFoundError",
@@ -23,6 +29,7 @@ __all__ = [
     "read_json",
     "read_orc",
     "read_parquet",
+    "read_partitioned",
     "read_text",
     "resolve_input",
 ]

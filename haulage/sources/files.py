@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from haulage.formats import AVRO_SOURCE, get_format
 from haulage.functions.delimited import parse_delimited
+from haulage.functions.json_lines import is_blank
 
 Paths = str | Sequence[str]
 
@@ -98,7 +99,7 @@ def read_json(spark: SparkSession, paths: Paths, *, multiline: bool = False,
         # the corrupt-record column from raw files; the same rows come from a text scan.
         text = read_text(spark, paths, with_path=with_path, wholetext=str(multiline).lower())
         keep = ["path"] if with_path else []
-        return (text.where(F.trim(F.col("value"), F.lit(" \t\r\n")) != "")
+        return (text.where(~is_blank("value"))
                 .select(F.col("value").alias(corrupt), *keep))
     return _with_path(df, with_path)
 

@@ -39,9 +39,21 @@ class WrongExtensionError(ValueError):
 
 @dataclass(frozen=True)
 class ResolvedInput:
-    kind: str                 # 'folder', 'file' or 'glob'
-    pattern: str              # the completed path or pattern
-    files: tuple[str, ...]    # the files selected
+    kind: str                      # 'folder', 'file' or 'glob'
+    pattern: str                   # the completed path or pattern, as the rules state it
+    scan_paths: tuple[str, ...]    # what the scan is given: files, or a folder pattern
+    files: tuple[str, ...] = ()    # the files, when known without a folder listing
+    one_level: bool = False        # a folder scan that also reads immediate subfolders
+
+    def list_files(self, spark: SparkSession) -> tuple[str, ...]:
+        """The selected files; for a folder this lists it (the scan does not need it)."""
+        if self.files or self.kind != "folder":
+            return self.files
+        out: list[str] = []
+        for pattern in self.scan_paths:
+            gp, gfs = _jvm_fs(spark, pattern)
+            out.extend(_files_of(gfs, gfs.globStatus(gp), enter_folders=self.one_level))
+        return tuple(sorted(out))
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -75,8 +87,28 @@ def _files_of(fs, statuses, *, enter_folders: bool) -> list[str]:
     return sorted(out)
 
 
+def _any_visible_file(fs, statuses, *, enter_folders: bool) -> bool:
+    """True as soon as one non-hidden file is found (stops early on big folders)."""
+    for st in statuses or []:
+        if is_hidden_name(st.getPath().getName()):
+            continue
+        if st.isFile():
+            return True
+        if enter_folders and st.isDirectory():
+            for child in fs.listStatus(st.getPath()):
+                if child.isFile() and not is_hidden_name(child.getPath().getName()):
+                    return True
+    return False
+
+
+# A folder is scanned through a pattern that skips hidden names, so Spark lists the folder
+# itself (in parallel for many paths) instead of receiving every file from the driver.
+VISIBLE = "[^_.]*"
+
+
 def resolve_input(spark: SparkSession, fmt: str, path: str) -> ResolvedInput:
-    """Apply the selection rules to ``path`` and list the files it names."""
+    """Apply the selection rules to ``path``: what to scan, and the files when they are
+    known without listing a folder."""
     f = get_format(fmt)
     p, fs = _jvm_fs(spark, path)
     last = path.rstrip("/").rsplit("/", 1)[-1]
@@ -86,27 +118,25 @@ def resolve_input(spark: SparkSession, fmt: str, path: str) -> ResolvedInput:
         files = _files_of(gfs, gfs.globStatus(gp), enter_folders=f.is_custom)
         if not files:
             raise InputNotFoundError(f"no files match {pattern}")
-        return ResolvedInput("glob", pattern, tuple(files))
+        return ResolvedInput("glob", pattern, tuple(files), tuple(files))
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         base = path.rstrip("/")
         if f.is_custom:
-            files = _files_of(fs, fs.listStatus(p), enter_folders=True)
-            pattern = base + "/*"
+            pattern, scan = base + "/*", f"{base}/{VISIBLE}"
         else:
-            files = [fp for fp in _files_of(fs, fs.listStatus(p), enter_folders=False)
-                     if fp.endswith("." + f.extension)]
-            pattern = f"{base}/*.{f.extension}"
-        if not files:
+            pattern, scan = f"{base}/*.{f.extension}", f"{base}/{VISIBLE}.{f.extension}"
+        sp, sfs = _jvm_fs(spark, scan)
+        if not _any_visible_file(sfs, sfs.globStatus(sp), enter_folders=f.is_custom):
             raise InputNotFoundError(f"no {f.name} files directly in {path}")
-        return ResolvedInput("folder", pattern, tuple(files))
+        return ResolvedInput("folder", pattern, (scan,), one_level=f.is_custom)
     if not f.is_custom:
         with_ext = path + "." + f.extension
         wp, wfs = _jvm_fs(spark, with_ext)
         if wfs.exists(wp) and wfs.getFileStatus(wp).isFile():
-            return ResolvedInput("file", with_ext, (wp.toString(),))
+            return ResolvedInput("file", with_ext, (wp.toString(),), (wp.toString(),))
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         if f.is_custom or _has_extension(last, f):
-            return ResolvedInput("file", path, (p.toString(),))
+            return ResolvedInput("file", path, (p.toString(),), (p.toString(),))
         raise WrongExtensionError(f"{path} is not a {f.name} file")
     raise InputNotFoundError(f"{path} does not exist")
 
@@ -120,10 +150,10 @@ def read_dataset(spark: SparkSession, fmt: str, paths: str | Sequence[str], *,
     """
     if isinstance(paths, str):
         paths = [paths]
-    files: list[str] = []
+    scan: list[str] = []
     for path in paths:
-        files.extend(resolve_input(spark, fmt, path).files)
-    return read_format(spark, fmt, files, multiline=multiline, schema=schema,
+        scan.extend(resolve_input(spark, fmt, path).scan_paths)
+    return read_format(spark, fmt, scan, multiline=multiline, schema=schema,
                        with_path=with_path, **options)
 
 

@@ -37,7 +37,7 @@ def values(df):
 def test_folder_reads_only_its_own_files_with_the_extension(spark, tree):
     res = resolve_input(spark, "text", f"{tree}/d/")
     assert res.kind == "folder"
-    assert sorted(os.path.basename(f) for f in res.files) == ["a.txt", "b.txt"]
+    assert sorted(os.path.basename(f) for f in res.list_files(spark)) == ["a.txt", "b.txt"]
     assert values(read_dataset(spark, "TEXT", f"{tree}/d")) == ["a1", "a2", "b1"]
 
 
