@@ -28,8 +28,12 @@ def is_blank(line: Column | str) -> Column:
 
 
 def is_json_object(line: Column | str) -> Column:
-    """True when the text parses as one JSON object, else false (never null)."""
-    return F.coalesce(json_object_map(line).isNotNull(), F.lit(False))
+    """True when the text parses as one JSON object, else false (never null). Values are
+    kept as raw text here, so a nested object with a repeated key still counts, as it does
+    for the JSON scan."""
+    c = F.col(line) if isinstance(line, str) else line
+    as_text = F.from_json(c, "map<string,string>", JSON_PARSE_OPTIONS)
+    return F.coalesce(as_text.isNotNull(), F.lit(False))
 
 
 def variant_kind(value: Column) -> Column:

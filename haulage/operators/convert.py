@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulage.functions.json_lines import JSON_PARSE_OPTIONS, json_object_map
+from haulage.functions.json_lines import JSON_PARSE_OPTIONS, is_json_object
 from haulage.operators.sinks import write_csv, write_dataset
 from haulage.sources.files import read_csv, read_format
 
@@ -86,7 +86,7 @@ def catalog_from_json_lines(lines: DataFrame, column: str = "value") -> DataFram
     """Type catalog JSON Lines: one row per line that is one JSON object; malformed and
     blank lines give none. Text prices that are decimal numbers become numbers; integer
     columns take only JSON integers; inStock becomes in_stock."""
-    good = lines.where(json_object_map(column).isNotNull())
+    good = lines.where(is_json_object(column))
     r = F.from_json(F.col(column), CATALOG_JSON_SCHEMA, JSON_PARSE_OPTIONS).alias("r")
     return good.select(r).select(
         "r.id", "r.cat", "r.name", "r.author", "r.series_t",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from haulage.functions.json_lines import (
     canonical_json,
     is_blank,
+    is_json_object,
     json_object_map,
     variant_kind,
 )
@@ -87,7 +88,7 @@ def json_line_health(file_lines: DataFrame, objects: DataFrame) -> DataFrame:
     lines = distinct_lines(file_lines.join(_listed_ids(objects, keep), "object_id", "left_semi"),
                            ["line"])
     blank = is_blank("line")
-    good = ~blank & json_object_map("line").isNotNull()
+    good = ~blank & is_json_object("line")
     bad = ~blank & ~good
     return lines.groupBy("object_id").agg(
         F.count_if(blank).alias("blank"),
@@ -173,7 +174,7 @@ def flat_swatches(file_lines: DataFrame, objects: DataFrame) -> DataFrame:
                                            "object_id", "left_semi"), ["line"])
     rec = F.from_json("line", SWATCH_SCHEMA, {"allowSingleQuotes": "true"})
     rgba = F.col("r.code.rgba")
-    return (lines.where(json_object_map("line").isNotNull())
+    return (lines.where(is_json_object("line"))
             .select("object_id", "line_no", rec.alias("r"))
             .select("object_id", "line_no",
                     F.col("r.color").alias("color"), F.col("r.category").alias("category"),

@@ -40,3 +40,8 @@ def test_kinds_and_canonical_form(spark):
                                             "z": "null", "o": "object", "a": "array"}
     forms = [r[0] for r in df.select(canonical_json(m)).collect()]
     assert forms[0] == forms[1]
+
+
+def test_repeated_keys(spark):
+    df = spark.createDataFrame([('{"a": 1, "a": 2}',), ('{"a": {"b": 1, "b": 2}}',)], "line string")
+    assert [r[0] for r in df.select(is_json_object("line")).collect()] == [True, True]
