@@ -148,7 +148,8 @@ def write_dataset(df: DataFrame, fmt: str, path: str, *, mode: str = "overwrite"
 
     With ``backup_path``, an existing destination's rows are first copied to the backup
     folder in the same format; if that fails the destination is left untouched. A backup
-    path at or under the destination or an input is refused.
+    path at or under the destination, inside a source folder, or above an input file is
+    refused.
     """
     spark = df.sparkSession
     inputs = list(df.inputFiles())
@@ -158,6 +159,10 @@ def write_dataset(df: DataFrame, fmt: str, path: str, *, mode: str = "overwrite"
         _, dq = _qualify(spark, path)
         if _at_or_under(bq.toString(), dq.toString()):
             raise OverlapError(f"backup {backup_path} is at or under destination {path}")
+        for f in inputs:
+            _, fq = _qualify(spark, f)
+            if _at_or_under(bq.toString(), fq.getParent().toString()):
+                raise OverlapError(f"backup {backup_path} is inside the source folder of {f}")
         check_destination(spark, backup_path, inputs)
         if path_exists(spark, path):
             backup_dataset(spark, fmt, path, backup_path, schema=backup_schema)

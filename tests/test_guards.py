@@ -101,3 +101,13 @@ def test_json_with_nothing_parsable_keeps_every_record_as_corrupt(spark, workdir
     assert sorted(r._corrupt_record for r in rows) == sorted(["[", ' {"a": 3,}', "]"])
     back = copy_dataset(spark, "json", f"{workdir}/j", f"{workdir}/copy")
     assert sorted(r._corrupt_record for r in back.collect()) == sorted(["[", ' {"a": 3,}', "]"])
+
+
+def test_backup_inside_the_source_folder_is_refused(spark, workdir):
+    write_lines(f"{workdir}/src/a.txt", ["new"])
+    write_lines(f"{workdir}/dest/part-0.txt", ["old"])
+    with pytest.raises(OverlapError):
+        copy_dataset(spark, "text", f"{workdir}/src", f"{workdir}/dest",
+                     backup_path=f"{workdir}/src/bak")
+    assert open(f"{workdir}/dest/part-0.txt").read() == "old\n"
+    assert not os.path.exists(f"{workdir}/src/bak")
