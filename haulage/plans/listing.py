@@ -142,3 +142,22 @@ def format_profile(objects: DataFrame) -> DataFrame:
 
 def format_profile_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     return format_profile(load_table(spark, tables_dir, "objects"))
+
+
+def late_partition_files(objects: DataFrame) -> DataFrame:
+    """Current objects filed under a dt=YYYY-MM-DD folder whose date is earlier than the
+    day they were last written: late arrivals that a job reading only recent dt= folders
+    would miss. days_late is the gap in days."""
+    dt_text = F.regexp_extract("object_key", r"(^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)", 2)
+    cur = current_objects(objects, ["object_id", "modified_at"])
+    with_dt = cur.select("bucket_name", "object_key", "object_id", "modified_at",
+                         F.when(dt_text != "", F.try_to_date(dt_text, "yyyy-MM-dd"))
+                         .alias("dt"))
+    late = F.datediff(F.to_date("modified_at"), F.col("dt"))
+    return (with_dt.where(late > 0)
+            .select("bucket_name", "object_key", "object_id", "dt", "modified_at",
+                    late.alias("days_late")))
+
+
+def late_partition_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_partition_files(load_table(spark, tables_dir, "objects"))
