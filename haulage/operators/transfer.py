@@ -71,6 +71,8 @@ def copy_dataset(spark: SparkSession, fmt: str, source: str | list[str], destina
 def read_copy(spark: SparkSession, fmt: str, destination: str, schema) -> DataFrame:
     """Read a folder this library wrote, with the schema the rows had."""
     f = get_format(fmt)
+    if f.name == "custom" and schema is not None and schema.fieldNames() != ["Value"]:
+        return read_format(spark, f.name, destination, schema=schema)
     if f.name in ("text", "custom"):
         return read_format(spark, f.name, destination)
     if f.name == "json":

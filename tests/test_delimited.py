@@ -31,3 +31,12 @@ def test_custom_round_trip(spark, workdir):
     back = roundtrip.custom_round_trip(df, workdir + "/c")
     assert back.columns == ["Value"]
     assert sorted(r.Value for r in back.collect()) == ["1|\\N|x y", "2|q|"]
+
+
+def test_custom_copy_with_a_schema(spark, workdir):
+    from haulage.operators.transfer import copy_dataset
+    from tests.fixtures import write_lines
+    write_lines(f"{workdir}/src/ledger", ["a|1.5|\\N", "b|x|7"])
+    back = copy_dataset(spark, "custom", f"{workdir}/src", f"{workdir}/out",
+                        schema="id string, price double, pages bigint")
+    assert sorted(tuple(r) for r in back.collect()) == [("a", 1.5, None), ("b", None, 7)]
