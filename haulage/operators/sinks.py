@@ -18,6 +18,7 @@ the old destination is written -- and must succeed -- before the overwrite start
 from __future__ import annotations
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
@@ -130,15 +131,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(q))
 
 
+def _uri_text(path: str) -> str:
+    """A qualified path in one spelling: URI escapes undone, 'file:///a' as 'file:/a'."""
+    return unquote(path).replace("file:///", "file:/", 1)
+
+
 def check_destination(spark: SparkSession, path: str, input_files: list[str]) -> None:
-    """Refuse a destination that is an existing file or that is at or above an input."""
+    """Refuse a destination that is an existing file or that is at or above an input.
+
+    ``input_files`` are the qualified paths Spark reports for a scan (``inputFiles()``), so
+    they are compared as text, with no file-system call per input file."""
     fs, q = _qualify(spark, path)
     if fs.exists(q) and fs.getFileStatus(q).isFile():
         raise DestinationIsFileError(f"destination {path} is an existing file")
-    dest = q.toString()
+    dest = _uri_text(q.toString())
     for f in input_files:
-        _, fq = _qualify(spark, f)
-        if _at_or_under(fq.toString(), dest):
+        if _at_or_under(_uri_text(f), dest):
             raise OverlapError(f"destination {path} holds input file {f}")
 
 
@@ -159,9 +167,9 @@ def write_dataset(df: DataFrame, fmt: str, path: str, *, mode: str = "overwrite"
         _, dq = _qualify(spark, path)
         if _at_or_under(bq.toString(), dq.toString()):
             raise OverlapError(f"backup {backup_path} is at or under destination {path}")
+        backup = _uri_text(bq.toString())
         for f in inputs:
-            _, fq = _qualify(spark, f)
-            if _at_or_under(bq.toString(), fq.getParent().toString()):
+            if _at_or_under(backup, _uri_text(f).rsplit("/", 1)[0]):
                 raise OverlapError(f"backup {backup_path} is inside the source folder of {f}")
         check_destination(spark, backup_path, inputs)
         if path_exists(spark, path):

@@ -111,3 +111,10 @@ def test_backup_inside_the_source_folder_is_refused(spark, workdir):
                      backup_path=f"{workdir}/src/bak")
     assert open(f"{workdir}/dest/part-0.txt").read() == "old\n"
     assert not os.path.exists(f"{workdir}/src/bak")
+
+
+def test_overlap_found_for_paths_with_spaces(spark, workdir):
+    write_lines(f"{workdir}/s p/a é.txt", ["one"])
+    with pytest.raises(OverlapError):
+        copy_dataset(spark, "text", f"{workdir}/s p", f"{workdir}/s p")
+    assert open(f"{workdir}/s p/a é.txt").read() == "one\n"
