@@ -197,9 +197,10 @@ def json_key_report(file_lines: DataFrame, objects: DataFrame) -> DataFrame:
                             F.explode(json_object_map("line")).alias("key_name", "value"))
                .select("object_id", "line_no", "key_name",
                        variant_kind(F.col("value")).alias("kind")))
+    # Lines are distinct and a parsed map holds each key once, so rows per key are lines.
     return entries.groupBy("key_name").agg(
         F.count_distinct("object_id").alias("files"),
-        F.count_distinct("object_id", "line_no").alias("lines"),
+        F.count(F.lit(1)).alias("lines"),
         F.array_join(F.array_sort(F.collect_set("kind")), ",").alias("kinds"))
 
 
