@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType, _parse_datatype_string
+from pyspark.sql.types import BooleanType, DataType, StringType, StructType
 
 from haulage.formats import CUSTOM_SEPARATOR, NULL_TOKEN
 
@@ -55,7 +55,7 @@ def parse_delimited(df: DataFrame, column: str, schema: StructType | str,
     its column's type is null; booleans accept 'true' and 'false' in any case.
     """
     if isinstance(schema, str):
-        schema = _parse_datatype_string(schema)
+        schema = DataType.fromDDL(schema)
     n = len(schema.fields)
     parts = F.split(F.col(column), "\\" + sep if sep in ".|()[]{}^$*+?\\" else sep, n)
     return df.select(*[
