@@ -16,7 +16,9 @@ from haulage.functions.json_lines import JSON_PARSE_OPTIONS, is_blank, is_json_o
 
 
 def _file_name() -> F.Column:
-    return F.substring_index(F.col("_metadata.file_path"), "/", -1)
+    """The landed file's name with URI escapes undone ('+' is kept)."""
+    name = F.substring_index(F.col("_metadata.file_path"), "/", -1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def landed_text_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
@@ -26,7 +28,7 @@ def landed_text_lines(spark: SparkSession, landing: str, max_files_per_trigger:
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(landing).select(F.url_decode(_file_name()).alias("file"), "value")
+    return reader.load(landing).select(_file_name().alias("file"), "value")
 
 
 def text_lines_by_object(lines: DataFrame) -> DataFrame:
