@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from haulage.llm import words
 from haulage.llm.language_model import LanguageField, features, train
@@ -39,12 +40,13 @@ def fit_languages(labelled: DataFrame) -> LanguageField:
     return train(sample["text"].to_pylist(), sample["lang"].to_pylist())
 
 
-def identify_languages(docs: DataFrame, model: LanguageField, *carried: Column) -> DataFrame:
-    """The language of every text of ``docs`` (doc_id, text), read from the whole text.
+def identify_languages(docs: DataFrame, model: LanguageField, *carried: Column | str) -> DataFrame:
+    """The language of every text of ``docs`` (text), read from the whole text.
 
-    Returns doc_id, the ``carried`` columns, lang_pred and score, the language's mean probability
-    over all words. A text that is null, empty or without a letter is ``und`` with score 0, as is
-    every text if the model knows no language. Each row of a repeated id gets its own result.
+    Returns document, a struct of the ``carried`` columns, lang_pred and score, the language's mean
+    probability over all words. A text that is null, empty or without a letter is ``und`` with
+    score 0, as is every text if the model knows no language. Repeated rows each get their own
+    result, and carried columns may have any name and value.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -61,18 +63,18 @@ def identify_languages(docs: DataFrame, model: LanguageField, *carried: Column)
                                            dtype=np.float64)
                     best[full] = sums.argmax(axis=1)
                     score[full] = np.minimum(sums.max(axis=1) / sizes[full], 1)
-                names = [field.languages[i] if s else None for i, s in zip(best, score)]
-                columns = {name: part[name] for name in part.schema.names if name not in ("text", "letters")}
-                known = part["letters"].to_numpy(zero_copy_only=False)
-                yield pa.record_batch(columns | {
-                    "lang_pred": [name if name and k else UNKNOWN for name, k in zip(names, known)],
-                    "score": np.where(known, score, 0.0)})
-
-    rows = docs.select("doc_id", *carried, "text",
+                score[~part["letters"].to_numpy(zero_copy_only=False)] = 0
+                yield pa.record_batch({
+                    "document": part["document"],
+                    "lang_pred": pa.array([field.languages[i] if s else UNKNOWN
+                                           for i, s in zip(best, score)], pa.string()),
+                    "score": score})
+
+    rows = docs.select(F.struct(*carried).alias("document"), "text",
                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema
-                      if f.name not in ("text", "letters"))
-    return rows.mapInArrow(run, f"{kinds}, lang_pred string, score double")
+    schema = T.StructType([rows.schema["document"], T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(run, schema)
 
 
 def held_out() -> Column:
@@ -84,4 +86,5 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document, by a model that a fifth of them never taught."""
     docs = load_table(spark, tables_dir, "documents")
     model = fit_languages(docs.where(~held_out()))
-    return identify_languages(docs, model, held_out().alias("held_out"))
+    found = identify_languages(docs, model, "doc_id", held_out().alias("held_out"))
+    return found.select("document.*", "lang_pred", "score")
