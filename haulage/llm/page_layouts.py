@@ -50,8 +50,11 @@ class Layouts:
 
     def _article(self) -> str:
         parts = [f"<h1>{_MARK}{self._text(2, 12)}</h1>"] * (self._random.random() < 0.9)
-        for _ in range(self._random.choice((1, 1, 2, 4, 7, 12))):
-            pick, text = self._random.random(), _MARK + self._text(1, 90)
+        longest, text = self._random.choice((3, 20, 90)), ""
+        for _ in range(self._random.choice((1, 1, 2, 4, 7, 12, 30))):
+            if not text or self._random.random() < 0.9:
+                text = _MARK + self._text(1, longest)
+            pick = self._random.random()
             parts.append(f"<p>{text}</p>" if pick < 0.6 else f"<p><b>{text}<br>" if pick < 0.75
                          else f"<h2>{text}</h2>" if pick < 0.8 else f"<blockquote>{text}</blockquote>"
                          if pick < 0.84 else f"<ul><li>{text}</li><li>{_MARK}{self._text(1, 9)}</li></ul>"
