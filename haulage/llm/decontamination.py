@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.llm import key_filter, words
+from haulage.llm.arrow_batches import in_small_batches
 from haulage.scratch import scratch_folder
 from haulage.tables import load_table
 
@@ -117,7 +118,7 @@ def benchmark_spans(docs: DataFrame, items: DataFrame) -> DataFrame:
     bitmap = spark.sparkContext.broadcast(key_filter.build(prints, F.col("print")))
 
     found = scratch_folder(spark, "document-prints")
-    (docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("id"), "text")
      .mapInArrow(_fingerprints(lengths, bitmap), _SCHEMA)
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(found))
     rows = spark.read.parquet(found)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.llm import words
+from haulage.llm.arrow_batches import in_small_batches
 from haulage.llm.block_labeller import BlockLabeller, train
 from haulage.llm.html_blocks import blocks
 from haulage.llm.page_layouts import Layouts
@@ -50,7 +51,7 @@ def extract_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
                 yield pa.record_batch({"page_id": part["page_id"], "url": part["url"],
                                        "text": pa.array(texts, pa.string())})
 
-    return (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
+    return (in_small_batches(pages).select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
             .mapInArrow(run, "page_id long, url string, text string"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulage.llm import words
+from haulage.llm.arrow_batches import in_small_batches
 from haulage.llm.language_model import LanguageField, features, train
 from haulage.tables import load_table
 
@@ -70,7 +71,7 @@ def identify_languages(docs: DataFrame, model: LanguageField, *carried: Column |
                                            for i, s in zip(best, score)], pa.string()),
                     "score": score})
 
-    rows = docs.select(F.struct(*carried).alias("document"), "text",
+    rows = in_small_batches(docs).select(F.struct(*carried).alias("document"), "text",
                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
     schema = T.StructType([rows.schema["document"], T.StructField("lang_pred", T.StringType()),
                            T.StructField("score", T.DoubleType())])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.llm import words
+from haulage.llm.arrow_batches import in_small_batches
 from haulage.llm.license_texts import templates
 from haulage.tables import load_table
 
@@ -110,7 +111,7 @@ def license_matches(docs: DataFrame, texts: list[tuple[str, str]] | None = None,
                 yield pa.record_batch({"doc_id": part["doc_id"],
                                        "matches": pa.array(matches, pa.list_(_MATCH))})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, matches array<struct<license: string, similarity: double, passage: string>>")
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.llm import key_filter, words
+from haulage.llm.arrow_batches import in_small_batches
 from haulage.llm.components import connected_components
 from haulage.scratch import scratch_folder
 from haulage.tables import load_table
@@ -163,7 +164,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     columns are ignored, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def kept(df: DataFrame, label: str) -> DataFrame:
         path = scratch_folder(spark, label)

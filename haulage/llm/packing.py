@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from haulage.llm.arrow_batches import in_small_batches
+from haulage.llm.recent_values import RecentValues
 from haulage.llm.token_counts import byte_of_letter
 from haulage.tables import load_table
 
@@ -34,7 +36,7 @@ _ODD_SPACE = re.compile("[\x1c-\x1f]")
 _END = b"\xff"
 
 
-class WordTokens(dict):
+class WordTokens(RecentValues):
     """The token ids of words, as little-endian 32-bit integers, worked out when first needed.
 
     The tokenizer file drops white space, so a text's ids are those of its words in a row. A new
@@ -43,11 +45,9 @@ class WordTokens(dict):
     those with added tokens, go through the tokenizer itself.
     """
 
-    KEPT = 800_000
-
     def __init__(self, path: str):
         super().__init__()
-        self._whole = Tokenizer.from_file(path)
+        self._path, self._whole = path, None
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         letters, mark = byte_of_letter(), spec["model"]["end_of_word_suffix"]
@@ -55,28 +55,23 @@ class WordTokens(dict):
         for token, i in spec["model"]["vocab"].items():
             body = token.removesuffix(mark)
             ranks[bytes(letters[c] for c in body) + _END * (body != token)] = i
-        self._ranks = ranks
         self._merger = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks,
                                          special_tokens={})._core_bpe
         self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
     def _library(self, text: str) -> bytes:
+        self._whole = self._whole or Tokenizer.from_file(self._path)
         ids = self._whole.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
+    def work_out(self, word: str) -> bytes:
         if "<|" in word or not (word.isascii() or unicodedata.is_normalized("NFC", word)):
             return self._library(word)
         low = word.lower() if word.isascii() else "".join(map(str.lower, word))
         ids: list[int] = []
         for piece in self._pieces.findall(low):
             ids += self._merger.encode_single_piece(piece.encode() + _END)
-        found = np.array(ids, "<u4").tobytes()
-        if len(word) < 100:
-            if len(self) > self.KEPT:
-                self.clear()
-            self[word] = found
-        return found
+        return np.array(ids, "<u4").tobytes()
 
     def of_text(self, text: str) -> bytes:
         if _ODD_SPACE.search(text):
@@ -124,13 +119,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str,
                     pieces.append((doc, start, length, total, ids[4 * start: 4 * (start + length)]))
                     start += length
                     held += 4 * length
-                    if held > 8 << 20:
+                    if held > 2 << 20:
                         yield rows(pieces)
                         pieces, held = [], 0
         if pieces:
             yield rows(pieces)
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(run, "doc_id long, start long, length long, doc_tokens long, ids binary")
             .withColumn("sequence_id", F.monotonically_increasing_id())
             .withColumn("offset", F.lit(0).cast("long")))

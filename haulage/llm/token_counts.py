@@ -25,6 +25,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulage.llm.arrow_batches import in_small_batches
+from haulage.llm.recent_values import RecentValues
 from haulage.tables import load_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -38,8 +40,8 @@ _PIECES = regex.compile(
     r"|[" + _SPACE + r"]+(?![^" + _SPACE + r"])|[" + _SPACE + r"]+")
 _CHUNKS = re.compile(r"[ \n\r\t]*[^ \n\r\t]+|[ \n\r\t]+")
 _RARE_SPACE = re.compile(r"[\x0b\x0c\x85\xa0  -     　]")
-#: Chunks and transitions kept at a time in each task.
-_CACHE = 800_000
+#: Transitions kept at a time in each task.
+_MOVES = 500_000
 
 
 def byte_of_letter() -> dict[str, int]:
@@ -140,7 +142,7 @@ class PieceTransducer:
         return move
 
     def count(self, piece: bytes) -> int:
-        if len(self._moves) > _CACHE:
+        if len(self._moves) > _MOVES:
             self._restart()
         state = total = 0
         moves = self._moves
@@ -153,7 +155,7 @@ class PieceTransducer:
         return total + self._states[state][-1][2]
 
 
-class ChunkCounts(dict):
+class ChunkCounts(RecentValues):
     """Token counts of chunks, worked out when first asked for."""
 
     def __init__(self, path: str):
@@ -164,7 +166,7 @@ class ChunkCounts(dict):
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
 
-    def _count(self, text: str) -> int:
+    def work_out(self, text: str) -> int:
         if text[:1] == " " and text[1:].isalpha():
             return self._piece.count(text.encode())
         if not self._special.search(text):
@@ -173,17 +175,9 @@ class ChunkCounts(dict):
             self._piece.count(piece.encode())
             for part in self._special.split(text) for piece in _PIECES.findall(part))
 
-    def __missing__(self, chunk: str) -> int:
-        if len(chunk) > 200:
-            return self._count(chunk)
-        if len(self) > _CACHE:
-            self.clear()
-        count = self[chunk] = self._count(chunk)
-        return count
-
     def of_text(self, text: str) -> int:
         if _RARE_SPACE.search(text):
-            return self._count(text)
+            return self.work_out(text)
         return sum(map(self.__getitem__, _CHUNKS.findall(text)))
 
 
@@ -203,7 +197,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 "n_tokens": pa.array([counts.of_text(t.as_py() or "") for t in batch["text"]],
                                      pa.int64())})
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+    return (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
             .mapInArrow(run, "doc_id long, n_bytes long, n_tokens long"))
 

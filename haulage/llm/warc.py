@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulage.llm.arrow_batches import in_small_batches
 from haulage.plans.drift import arrow_filesystem
 from haulage.scratch import scratch_folder
 from haulage.tables import load_table
@@ -121,7 +122,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_B
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
+    rows = in_small_batches(pages).select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
     rows = rows.withColumn("sha1", F.sha1("payload"))
     repeated = (rows.where(F.length("payload") >= revisit_bytes).groupBy("sha1")
                 .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("pages"))

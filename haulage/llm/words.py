@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -42,7 +42,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     def of(base: int) -> np.ndarray:
         steps = np.full(size, base, np.uint64)
@@ -53,8 +53,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    size = 1 << max(10, int(data.size).bit_length())
-    powers, inverse = _powers(size)
+    powers, inverse = _powers(max(PIECE_BYTES, 1 << int(data.size - 1).bit_length()))
     sums = np.zeros(data.size + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: data.size], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
