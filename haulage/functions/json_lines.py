@@ -18,7 +18,7 @@ def json_object_map(line: Column | str) -> Column:
     """Top-level keys to their values as JSON-typed variants; null unless the text is one
     JSON object."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.from_json(c, "map<string,variant>", JSON_PARSE_OPTIONS)
+    return F.when(is_json_object(c), F.from_json(c, "map<string,variant>", JSON_PARSE_OPTIONS))
 
 
 def is_blank(line: Column | str) -> Column:
@@ -28,12 +28,19 @@ def is_blank(line: Column | str) -> Column:
 
 
 def is_json_object(line: Column | str) -> Column:
-    """True when the text parses as one JSON object, else false (never null). Values are
-    kept as raw text here, so a nested object with a repeated key still counts, as it does
-    for the JSON scan."""
+    """True when the text is one JSON object and nothing else, else false (never null).
+
+    The parser stops at the end of a value, so text behind the object would go unseen. The
+    line must therefore also parse as the only element of an array and as a member of an
+    object. Values are kept as raw text, so a nested object with a repeated key still counts.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    as_text = F.from_json(c, "map<string,string>", JSON_PARSE_OPTIONS)
-    return F.coalesce(as_text.isNotNull(), F.lit(False))
+    alone = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>",
+                        JSON_PARSE_OPTIONS)
+    member = F.from_json(F.concat(F.lit('{"x":'), c, F.lit("}")), "map<string,map<string,string>>",
+                         JSON_PARSE_OPTIONS)
+    return F.coalesce((F.size(alone) == 1) & F.get(alone, F.lit(0)).isNotNull()
+                      & (F.size(member) == 1) & F.element_at(member, "x").isNotNull(), F.lit(False))
 
 
 def variant_kind(value: Column) -> Column:

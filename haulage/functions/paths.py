@@ -56,10 +56,10 @@ def drop_glob_segment(path: Column | str) -> Column:
 def store_bucket_key(path: Column | str) -> Column:
     """struct(bucket, key) for 's3a://b/k' or '/data/b/k'; null fields for other paths."""
     p = _c(path)
-    rest = (F.when(p.startswith("s3a://"), F.substring(p, 7, 1 << 30))
-            .when(p.startswith("/data/"), F.substring(p, 7, 1 << 30)))
+    rest = (F.when(p.startswith("s3a://"), F.substr(p, F.lit(7)))
+            .when(p.startswith("/data/"), F.substr(p, F.lit(7))))
     bucket = F.substring_index(rest, "/", 1)
-    key = F.when(F.instr(rest, "/") > 0, F.substring(rest, F.instr(rest, "/") + 1, 1 << 30)) \
+    key = F.when(F.instr(rest, "/") > 0, F.substr(rest, F.instr(rest, "/") + 1)) \
         .otherwise(F.when(rest.isNotNull(), F.lit("")))
     return F.struct(bucket.alias("bucket"), key.alias("key"))
 

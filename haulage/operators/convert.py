@@ -104,7 +104,7 @@ def numbered_tokens(lines: DataFrame, column: str = "Value") -> DataFrame:
     v = F.col(column)
     has_comma = F.instr(v, ",") > 0
     before = F.substring_index(v, ",", 1)
-    after = F.substring(v, F.instr(v, ",") + 1, 1 << 30)
+    after = F.substr(v, F.instr(v, ",") + 1)
     return lines.where(v != "").select(
         F.when(has_comma, F.when(before.rlike(INTEGER_TEXT), before.try_cast("bigint")))
         .alias("n"),

@@ -51,7 +51,7 @@ def normalize_line_endings(spark: SparkSession, files: Sequence[str], source_roo
     destination_root = destination_root.rstrip("/")
     files = list(files)
     listing = spark.createDataFrame([(_strip_scheme(f),) for f in files], "source string")
-    listing = listing.withColumn("rel", F.substring("source", len(source_root) + 2, 1 << 30)) \
+    listing = listing.withColumn("rel", F.substr("source", F.lit(len(source_root) + 2))) \
         .withColumn("target", F.concat(F.lit(destination_root + "/"), F.col("rel")))
     lines = (read_text(spark, files)
              .select("value", F.regexp_replace(file_path_column(), "^file:", "").alias("source"),

@@ -38,7 +38,8 @@ CUSTOM_COLUMNS = ["object_id", "id", "name", "author", "series_t", "sequence_i",
 
 def csv_round_trip(df: DataFrame, folder: str) -> DataFrame:
     write_csv(df, folder)
-    return read_csv(df.sparkSession, folder, schema=df.schema)
+    # The writer ends records with LF; naming it keeps CR and CRLF inside quoted values.
+    return read_csv(df.sparkSession, folder, schema=df.schema, lineSep="\n")
 
 
 def json_round_trip(df: DataFrame, folder: str) -> DataFrame:
@@ -75,8 +76,8 @@ def partitioned_by_day(df: DataFrame, folder: str, time_column: str = "started_a
     """Write ``df`` as Parquet under one day=YYYY-MM-DD folder per date of
     ``time_column`` and read the tree back with ``day`` discovered as a date column."""
     with_day = df.withColumn("day", F.to_date(time_column))
-    # Cluster by day first so each day's folder gets files from few tasks.
-    with_day.repartition("day").write.mode("overwrite").partitionBy("day").parquet(folder)
+    # Each day's folder gets files from few tasks, and Spark may split a large day.
+    with_day.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
 

@@ -31,6 +31,9 @@ FORMAT_BY_EXTENSION = {"json": "json", "jsonl": "json", "csv": "csv", "txt": "te
 
 HEAD_LINES = 8
 
+# Below this probability no learnt format is given.
+LEAST_PROBABILITY = 0.6
+
 FEATURES = ["f_object", "f_array", "f_quote_key", "f_commas", "f_pipes", "f_int_comma",
             "f_quotes", "f_letters", "f_spaces", "f_length", "f_blank", "f_null_token",
             "f_comma_cv"]
@@ -84,7 +87,7 @@ def labelled_files(objects: DataFrame, file_lines: DataFrame) -> DataFrame:
 @dataclass
 class FormatModel:
     model: PipelineModel
-    held_out_accuracy: float
+    held_out_accuracy: float | None
 
 
 def train_format_model(files: DataFrame, seed: int = 42, held_out: float = 0.2) -> FormatModel:
@@ -101,13 +104,21 @@ def train_format_model(files: DataFrame, seed: int = 42, held_out: float = 0.2)
     back = IndexToString(inputCol="prediction", outputCol="predicted",
                          labels=fitted_indexer.labels)
     model = Pipeline(stages=[fitted_indexer, assemble, forest, back]).fit(train)
-    accuracy = 1.0
+    accuracy = None
     scored = model.transform(test)
     if scored.limit(1).count():
         accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
     return FormatModel(model, accuracy)
 
 
+def label_of(predicted: F.Column, probability: F.Column) -> F.Column:
+    """The learnt format, but ``custom`` for files whose first lines are mostly ``<integer>,<token>``,
+    a format that no extension declares, and ``unknown`` for files unlike every learnt one."""
+    custom = (F.col("f_int_comma") >= 0.5) & (F.col("f_commas") < 3)
+    return (F.when(custom, "custom").when(probability < LEAST_PROBABILITY, "unknown")
+            .otherwise(predicted))
+
+
 def infer_formats(objects: DataFrame, file_lines: DataFrame) -> DataFrame:
     """Label every text file whose extension names no format with the learnt format and
     the model's probability for it."""
@@ -117,8 +128,8 @@ def infer_formats(objects: DataFrame, file_lines: DataFrame) -> DataFrame:
     scored = trained.model.transform(unknown)
     top = F.array_max(vector_to_array(F.col("probability")))
     return scored.select("object_id", "bucket_name", "object_key", "extension",
-                         F.col("predicted").alias("format"), top.alias("probability"),
-                         F.lit(trained.held_out_accuracy).alias("held_out_accuracy"))
+                         label_of(F.col("predicted"), top).alias("format"), top.alias("probability"),
+                         F.lit(trained.held_out_accuracy).cast("double").alias("held_out_accuracy"))
 
 
 def infer_format_from_content(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,17 +34,16 @@ def distinct_lines(file_lines: DataFrame, columns=("line", "eol")) -> DataFrame:
     return file_lines.select(*LINE_KEY, *columns).distinct()
 
 
-def _eol_bytes(eol) -> F.Column:
-    return F.octet_length(eol)
-
-
 def object_line_counts(file_lines: DataFrame, objects: DataFrame) -> DataFrame:
     """Per object: lines, blank lines (empty or spaces and tabs only) and content bytes
     (UTF-8 line bytes plus line-end bytes), with its bucket and key from the listing."""
-    per_object = (distinct_lines(file_lines, ["line", "eol"]).groupBy("object_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("line").rlike("^[ \\t]*$")).alias("blank_lines"),
-        F.sum(F.octet_length("line") + _eol_bytes(F.col("eol"))).alias("content_bytes")))
+    # Repeated rows are identical, so the text shrinks to its size before the shuffle.
+    per_object = (distinct_lines(file_lines, [
+        F.col("line").rlike("^[ \\t]*$").alias("blank"),
+        (F.octet_length("line") + F.octet_length("eol")).alias("bytes")])
+        .groupBy("object_id").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if("blank").alias("blank_lines"),
+            F.sum("bytes").alias("content_bytes")))
     names = object_versions(objects).select("object_id", "bucket_name", "object_key")
     return (per_object.join(names, "object_id", "left")
             .select("object_id", "bucket_name", "object_key", "lines", "blank_lines",
@@ -63,9 +62,9 @@ def line_fingerprints(file_lines: DataFrame) -> DataFrame:
     A sum is associative, so Spark adds partial sums per task before the shuffle.
     """
     head = F.conv(F.substring(F.sha2(F.col("line"), 256), 1, 16), 16, 10).cast("decimal(20,0)")
-    total = F.pmod(F.sum(head), F.expr(f"CAST('{TWO_POW_64}' AS DECIMAL(20,0))"))
+    total = F.pmod(F.sum("head"), F.expr(f"CAST('{TWO_POW_64}' AS DECIMAL(20,0))"))
     hex_sum = F.lower(F.lpad(F.conv(total.cast("decimal(20,0)").cast("string"), 10, 16), 16, "0"))
-    return (distinct_lines(file_lines, ["line"]).groupBy("object_id")
+    return (distinct_lines(file_lines, [head.alias("head")]).groupBy("object_id")
             .agg(F.count(F.lit(1)).alias("lines"), hex_sum.alias("fingerprint")))
 
 
@@ -85,11 +84,11 @@ def json_line_health(file_lines: DataFrame, objects: DataFrame) -> DataFrame:
     keep = ((key.endswith(".json") | key.endswith(".JSON") | key.endswith(".jsonl")
              | key.endswith(".json.gz"))
             & nth_segment(key, 1).isin("catalog", "swatches"))
-    lines = distinct_lines(file_lines.join(_listed_ids(objects, keep), "object_id", "left_semi"),
-                           ["line"])
-    blank = is_blank("line")
-    good = ~blank & is_json_object("line")
-    bad = ~blank & ~good
+    state = (F.when(is_blank("line"), "blank").when(is_json_object("line"), "good").otherwise("bad"))
+    # The inner join stays above the projection, so no exchange carries the text.
+    lines = (distinct_lines(file_lines, [state.alias("state")])
+             .join(_listed_ids(objects, keep), "object_id"))
+    blank, good, bad = (F.col("state") == name for name in ("blank", "good", "bad"))
     return lines.groupBy("object_id").agg(
         F.count_if(blank).alias("blank"),
         F.count_if(good).alias("good"),
@@ -210,9 +209,10 @@ def json_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_file_lines(file_lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; the same seed over the
-    same input gives the same rows."""
-    return file_lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row of a Parquet table with probability ``fraction``. The draw is a hash of the
+    seed and the row's place in its file, so it does not depend on how files are split."""
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return file_lines.where(F.pmod(place, F.lit(1_000_000)) < fraction * 1_000_000)
 
 
 def sample_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ def format_profile(objects: DataFrame) -> DataFrame:
     cur = current_objects(objects)
     name = last_segment("object_key")
     extension = F.when(F.instr(name, ".") > 1,
-                       F.lower(F.substring(name, F.instr(name, ".") + 1, 1 << 30))) \
+                       F.lower(F.substr(name, F.instr(name, ".") + 1))) \
         .otherwise(F.lit(""))
     return (cur.groupBy("bucket_name", F.get(segments("object_key"), 1).alias("area"),
                         extension.alias("extension"),

@@ -79,8 +79,8 @@ def selection_plans(requests: DataFrame, objects: DataFrame, buckets: DataFrame)
                  bk["bucket"].alias("b"), bk["key"].alias("k"), last_segment(p).alias("last")))
     r = r.withColumn("k_ext", F.concat("k", F.lit("."), "ext"))
     files, folders = _listing_keys(objects)
-    known = F.broadcast(buckets.select(F.col("bucket_name").alias("b")).distinct()
-                        .withColumn("bucket_known", F.lit(True)))
+    known = (buckets.select(F.col("bucket_name").alias("b")).distinct()
+             .withColumn("bucket_known", F.lit(True)))
     j = (r.join(files.select("b", "k", F.lit(True).alias("is_file")), ["b", "k"], "left")
          .join(folders.withColumn("is_folder", F.lit(True)), ["b", "k"], "left")
          .join(files.select("b", F.col("k").alias("k_ext"), F.lit(True).alias("ext_is_file")),

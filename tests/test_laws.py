@@ -53,6 +53,7 @@ def test_size_quantiles_within_rank_band(spark):
 def test_format_inference_held_out_accuracy(spark):
     rows = format_inference.infer_format_from_content(spark, tables_dir()).collect()
     assert rows and all(r.held_out_accuracy >= 0.9 for r in rows)
-    assert {r.format for r in rows} <= set(format_inference.FORMAT_BY_EXTENSION.values())
+    assert {r.format for r in rows} <= {
+        *format_inference.FORMAT_BY_EXTENSION.values(), "custom", "unknown"}
     assert all(r.extension not in format_inference.FORMAT_BY_EXTENSION for r in rows)
     assert all(0 < r.probability <= 1 for r in rows)
