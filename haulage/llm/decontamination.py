@@ -75,7 +75,7 @@ def _fingerprints(lengths: list[int], bitmap=None, whole_items: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None if bitmap is None else np.frombuffer(bitmap.value, np.int64)
         for batch in batches:
-            for part in words.slices(batch, "text", 4 << 20):
+            for part in words.slices(batch, "text", 1 << 19):
                 found = words.hash_words(part["text"], words.ALPHANUMERIC)
                 sizes = np.diff(found.first)
                 hits: list[list] = [[] for _ in range(part.num_rows)]

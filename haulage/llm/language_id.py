@@ -54,7 +54,7 @@ def identify_languages(docs: DataFrame, model: LanguageField, *carried: Column |
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field = sent.value
         for batch in batches:
-            for part in words.slices(batch, "text", 1 << 20):
+            for part in words.slices(batch, "text", 1 << 19):
                 found = features(part["text"])
                 sizes = np.diff(found.first)
                 full = np.flatnonzero(sizes)

@@ -62,7 +62,7 @@ def _keys(sets: list[np.ndarray]) -> np.ndarray:
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in words.slices(batch, "text", 1 << 20):
+        for part in words.slices(batch, "text", 1 << 19):
             sets = list(_sets(part.column("text")))
             full = [s for s in sets if s.size]
             keys = iter(_keys(full)) if full else iter(())
@@ -133,7 +133,7 @@ def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         wanted = np.frombuffer(bitmap.value, np.int64)
         for batch in batches:
             batch = batch.filter(pa.array(key_filter.contains(wanted, batch["hash"].to_numpy())))
-            for part in words.slices(batch, "text", 1 << 20):
+            for part in words.slices(batch, "text", 1 << 19):
                 yield pa.record_batch({
                     "doc": part["doc_id"],
                     "shingles": pa.array([s.tobytes() for s in _sets(part["text"])], pa.binary())})

@@ -13,6 +13,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,12 @@ class WordTokens(RecentValues):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """One table for all tasks of a worker process."""
+    return WordTokens(path)
+
+
 def binary_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
     """Piece lengths of a document: the longest as often as it fits, then powers of two."""
     rest = tokens % longest
@@ -109,7 +116,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str,
             "ids": pa.array(ids, pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_path)
+        tokens = word_tokens(tokenizer_path)
         end, pieces, held = np.array([END_ID], "<u4").tobytes(), [], 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

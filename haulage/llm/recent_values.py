@@ -10,7 +10,7 @@ class RecentValues(dict):
     dropped; a value found there moves on. So frequent words stay, whatever the text's length.
     """
 
-    GENERATION = 150_000
+    GENERATION = 75_000
     #: Longer keys are worked out every time.
     LONGEST = 100
 

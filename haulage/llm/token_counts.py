@@ -19,6 +19,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -158,6 +159,8 @@ class PieceTransducer:
 class ChunkCounts(RecentValues):
     """Token counts of chunks, worked out when first asked for."""
 
+    GENERATION = 150_000
+
     def __init__(self, path: str):
         super().__init__()
         with open(path, encoding="utf-8") as file:
@@ -181,6 +184,12 @@ class ChunkCounts(RecentValues):
         return sum(map(self.__getitem__, _CHUNKS.findall(text)))
 
 
+@lru_cache(maxsize=1)
+def chunk_counts(path: str) -> ChunkCounts:
+    """One transducer for all tasks of a worker process."""
+    return ChunkCounts(path)
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """doc_id, n_bytes (UTF-8) and n_tokens of every whole text of ``docs`` (doc_id, text).
 
@@ -190,7 +199,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     repeat, and each row gets its own result; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = ChunkCounts(tokenizer_path)
+        counts = chunk_counts(tokenizer_path)
         for batch in batches:
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"],
