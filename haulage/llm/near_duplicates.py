@@ -11,7 +11,8 @@ A document is its set of distinct five-word shingles. The steps:
 4. Within a posting list, every document meets the list's first one. Pairs that collide in
    enough coordinates are confirmed on their full shingle sets. Documents that are connected
    by then need no further comparison; the others of a list meet all that they are not yet
-   connected with. So a large group of copies costs a few pairs per copy, not all pairs.
+   connected with, unless too many of their shingles occur nowhere else. So a large group of
+   copies costs a few pairs per copy, not all pairs.
 
 A pair at exactly the threshold is missed with a probability of about 3 in a million.
 """
@@ -105,28 +106,47 @@ def _first_pairs(postings: DataFrame) -> DataFrame:
             .select(F.col("y.doc").alias("a"), F.col("x.doc").alias("b")).distinct())
 
 
-def _other_pairs(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs within a posting list whose documents are not connected yet."""
+def _open_lists(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """The posting lists whose documents are not all connected yet, with each one's component."""
     placed = (postings.join(components.withColumnRenamed("id", "doc"), "doc", "left")
               .withColumn("component", F.coalesce("component", "doc")))
     mixed = (placed.groupBy("key")
              .agg(F.min(F.struct("doc", "component")).getField("component").alias("main"),
                   F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("key", "main"))
-    lists = placed.join(mixed, "key")
+    return placed.join(mixed, "key")
+
+
+def _other_pairs(lists: DataFrame, full: DataFrame) -> DataFrame:
+    """Pairs within an open list whose documents are not connected yet.
+
+    A shingle that no other document of the open lists holds is in no intersection. Documents
+    with many of those, such as copies edited in several places, are too far from all others,
+    so a large group of them costs no pairs.
+    """
+    alone = (full.select("doc", F.explode("shingles").alias("shingle")).groupBy("shingle")
+             .agg(F.count(F.lit(1)).alias("docs"), F.min("doc").alias("doc")).where("docs = 1")
+             .groupBy("doc").agg(F.count(F.lit(1)).alias("alone")))
+    lists = (lists.join(alone, "doc", "left")
+             .withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0)))
+             .where(F.col("common") * 100 >= F.col("n") * PERCENT))
+    enough = (F.least("x.common", "y.common") * (100 + PERCENT)
+              >= (F.col("x.n") + F.col("y.n")) * PERCENT)
     return (lists.where("component <> main").alias("x")
             .join(lists.alias("y"), "key")
             .where("x.component <> y.component")
             .where((F.col("x.doc") < F.col("y.doc")) | (F.col("y.component") == F.col("y.main")))
-            .where(_collide("x", "y"))
+            .where(enough).where(_collide("x", "y"))
             .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
             .distinct())
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _full_sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """(doc, shingles): the whole shingle set of every document named in ``needed`` (doc).
+
+    A few other documents may come along.
+    """
     spark = docs.sparkSession
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc"))
     bitmap = spark.sparkContext.broadcast(key_filter.build(needed, F.xxhash64("doc")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,19 +156,25 @@ def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             for part in words.slices(batch, "text", 1 << 19):
                 yield pa.record_batch({
                     "doc": part["doc_id"],
-                    "shingles": pa.array([s.tobytes() for s in _sets(part["text"])], pa.binary())})
+                    "shingles": pa.array([s.view(np.int64) for s in _sets(part["text"])],
+                                         pa.list_(pa.int64()))})
+
+    return (docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id").alias("hash"))
+            .mapInArrow(sets, "doc long, shingles array<long>").dropDuplicates(["doc"]))
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["x"], batch["y"]):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+                x, y = x.values.to_numpy(), y.values.to_numpy()
                 both = np.intersect1d(x, y, assume_unique=True).size
                 keep.append(100 * both >= PERCENT * (x.size + y.size - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    full = (docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id").alias("hash"))
-            .mapInArrow(sets, "doc long, shingles binary").dropDuplicates(["doc"]))
     return (pairs.join(full.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
             .join(full.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b")
             .select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"))
@@ -177,9 +203,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"),
                  F.first("keys").alias("keys")))
     postings = kept(_postings(sets), "postings")
-    links = kept(_confirmed(docs, kept(_first_pairs(postings), "pairs")), "links")
-    rest = kept(_other_pairs(postings, connected_components(links)), "pairs")
-    groups = connected_components(links.unionByName(_confirmed(docs, rest)))
+    pairs = kept(_first_pairs(postings), "pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc"))
+    links = kept(_confirmed(pairs, _full_sets(docs, paired)), "links")
+    lists = kept(_open_lists(postings, connected_components(links)), "lists")
+    full = kept(_full_sets(docs, lists.select("doc")).join(lists, "doc", "left_semi"), "sets")
+    rest = kept(_other_pairs(lists, full), "pairs")
+    groups = connected_components(links.unionByName(_confirmed(rest, full)))
     classes = (sets.select("set_key", "doc").join(groups.withColumnRenamed("id", "doc"), "doc", "left")
                .select("set_key", F.coalesce("component", "doc").alias("component")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
