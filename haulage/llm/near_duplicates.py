@@ -8,11 +8,11 @@ A document is its set of distinct five-word shingles. The steps:
 3. Two signatures that agree in at least ``MATCHES`` of ``COORDINATES`` keys share a key among
    the first ``COORDINATES - MATCHES + 1`` of each, in any common order. With the rarest keys
    first, keys of widely repeated passages are hardly ever posted.
-4. Within a posting list, every document meets the list's first one. Pairs that collide in
+4. Within a posting list, every document meets the list's most central one. Pairs that collide in
    enough coordinates are confirmed on their full shingle sets. Documents that are connected
    by then need no further comparison; the others of a list meet all that they are not yet
-   connected with, unless too many of their shingles occur nowhere else. So a large group of
-   copies costs a few pairs per copy, not all pairs.
+   connected with and share a rare shingle with. So a large group of copies costs a few pairs
+   per copy, not all pairs.
 
 A pair at exactly the threshold is missed with a probability of about 3 in a million.
 """
@@ -78,16 +78,21 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """(key, doc, n, keys): each representative under the rarest keys of its signature."""
+    """(key, doc, n, keys, reach): each representative under the rarest keys of its signature.
+
+    ``reach`` adds up how many documents have each of its keys: the nearer a document is to the
+    middle of a group of copies, the higher.
+    """
     keys = sets.select("doc", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
     rare = (keys.join(shared, "key").groupBy("doc")
             .agg(F.sort_array(F.collect_list(F.struct("docs", "key"))).alias("ranked")))
     prefix = F.size("ranked") - (MATCHES - 1)
     return (rare.where(prefix > 0)
-            .select("doc", F.explode(F.slice("ranked", F.lit(1), prefix)).alias("rank"))
+            .select("doc", F.explode(F.slice("ranked", F.lit(1), prefix)).alias("rank"),
+                    F.aggregate("ranked.docs", F.lit(0).cast("long"), lambda x, y: x + y).alias("reach"))
             .join(sets.select("doc", "n", "keys"), "doc")
-            .select(F.col("rank.key").alias("key"), "doc", "n", "keys"))
+            .select(F.col("rank.key").alias("key"), "doc", "n", "keys", "reach"))
 
 
 def _collide(a: str, b: str) -> F.Column:
@@ -98,12 +103,14 @@ def _collide(a: str, b: str) -> F.Column:
 
 
 def _first_pairs(postings: DataFrame) -> DataFrame:
-    """Every document of a posting list with the list's first one."""
-    first = (postings.groupBy("key").agg(F.min(F.struct("doc", "n", "keys")).alias("y"),
-                                         F.count(F.lit(1)).alias("docs")).where("docs > 1"))
-    return (postings.alias("x").join(first, "key").where(F.col("x.doc") > F.col("y.doc"))
+    """Every document of a posting list with the list's most central one."""
+    middle = (postings.groupBy("key")
+              .agg(F.max(F.struct("reach", "doc", "n", "keys")).alias("y"),
+                   F.count(F.lit(1)).alias("docs")).where("docs > 1"))
+    return (postings.alias("x").join(middle, "key").where(F.col("x.doc") != F.col("y.doc"))
             .where(_collide("x", "y"))
-            .select(F.col("y.doc").alias("a"), F.col("x.doc").alias("b")).distinct())
+            .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
+            .distinct())
 
 
 def _open_lists(postings: DataFrame, components: DataFrame) -> DataFrame:
@@ -111,32 +118,53 @@ def _open_lists(postings: DataFrame, components: DataFrame) -> DataFrame:
     placed = (postings.join(components.withColumnRenamed("id", "doc"), "doc", "left")
               .withColumn("component", F.coalesce("component", "doc")))
     mixed = (placed.groupBy("key")
-             .agg(F.min(F.struct("doc", "component")).getField("component").alias("main"),
+             .agg(F.max(F.struct("reach", "doc", "component")).getField("component").alias("main"),
                   F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("key", "main"))
     return placed.join(mixed, "key")
 
 
+def _rarest_shingles(full: DataFrame) -> DataFrame:
+    """(doc, rare): hashes of each document's rarest shingles, rarest first.
+
+    As many as a partner of any size may need, see ``_share_rare``.
+    """
+    shingles = full.select("doc", F.explode("shingles").alias("shingle"))
+    docs = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"))
+    ranked = (shingles.join(docs, "shingle").groupBy("doc")
+              .agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("ranked")))
+    size = F.size("ranked")
+    rare = F.slice("ranked", F.lit(1), size - F.ceil(size * PERCENT / 100).cast("int") + 1)
+    return ranked.select("doc", F.transform(rare, lambda r: F.hash(r["shingle"])).alias("rare"))
+
+
+def _share_rare(a: str, b: str) -> F.Column:
+    """Whether two sets have one of their rarest shingles in common, as similar sets must.
+
+    Similar sets share at least ``least`` shingles. In one order for all documents, the first
+    of those is among the first n - least + 1 of either set.
+    """
+    least = F.ceil((F.col(f"{a}.n") + F.col(f"{b}.n")) * PERCENT / (100 + PERCENT))
+
+    def first(x: str) -> F.Column:
+        return F.slice(f"{x}.rare", F.lit(1),
+                       F.greatest(F.col(f"{x}.n") - least + 1, F.lit(0)).cast("int"))
+
+    return F.arrays_overlap(first(a), first(b))
+
+
 def _other_pairs(lists: DataFrame, full: DataFrame) -> DataFrame:
     """Pairs within an open list whose documents are not connected yet.
 
-    A shingle that no other document of the open lists holds is in no intersection. Documents
-    with many of those, such as copies edited in several places, are too far from all others,
-    so a large group of them costs no pairs.
+    Copies of one text that were each edited in several places have their edits as rarest
+    shingles, so a large group of them costs few pairs.
     """
-    alone = (full.select("doc", F.explode("shingles").alias("shingle")).groupBy("shingle")
-             .agg(F.count(F.lit(1)).alias("docs"), F.min("doc").alias("doc")).where("docs = 1")
-             .groupBy("doc").agg(F.count(F.lit(1)).alias("alone")))
-    lists = (lists.join(alone, "doc", "left")
-             .withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0)))
-             .where(F.col("common") * 100 >= F.col("n") * PERCENT))
-    enough = (F.least("x.common", "y.common") * (100 + PERCENT)
-              >= (F.col("x.n") + F.col("y.n")) * PERCENT)
+    lists = lists.join(_rarest_shingles(full), "doc")
     return (lists.where("component <> main").alias("x")
             .join(lists.alias("y"), "key")
             .where("x.component <> y.component")
             .where((F.col("x.doc") < F.col("y.doc")) | (F.col("y.component") == F.col("y.main")))
-            .where(enough).where(_collide("x", "y"))
+            .where(_share_rare("x", "y")).where(_collide("x", "y"))
             .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
             .distinct())
 
