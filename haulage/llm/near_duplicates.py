@@ -9,8 +9,9 @@ A document is its set of distinct five-word shingles. The steps:
    the first ``COORDINATES - MATCHES + 1`` of each, in any common order. With the rarest keys
    first, keys of widely repeated passages are hardly ever posted.
 4. Within a posting list, every document meets the list's most central one. Pairs that collide in
-   enough coordinates are confirmed on their full shingle sets. Documents that are connected
-   by then need no further comparison; the others of a list meet all that they are not yet
+   enough coordinates are confirmed on their full shingle sets. Lists that are not connected
+   by then do so once more, with the middle taken from full sets. Documents that are connected
+   need no further comparison; the others of a list meet all that they are not yet
    connected with and share a rare shingle with. So a large group of copies costs a few pairs
    per copy, not all pairs.
 
@@ -125,9 +126,10 @@ def _open_lists(postings: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _rarest_shingles(full: DataFrame) -> DataFrame:
-    """(doc, rare): hashes of each document's rarest shingles, rarest first.
+    """(doc, rare, reach): hashes of each document's rarest shingles, rarest first.
 
-    As many as a partner of any size may need, see ``_share_rare``.
+    As many as a partner of any size may need, see ``_share_rare``. ``reach`` is how many of the
+    documents hold a shingle of this one on average; the unedited text of a group has the most.
     """
     shingles = full.select("doc", F.explode("shingles").alias("shingle"))
     docs = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"))
@@ -135,7 +137,9 @@ def _rarest_shingles(full: DataFrame) -> DataFrame:
               .agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("ranked")))
     size = F.size("ranked")
     rare = F.slice("ranked", F.lit(1), size - F.ceil(size * PERCENT / 100).cast("int") + 1)
-    return ranked.select("doc", F.transform(rare, lambda r: F.hash(r["shingle"])).alias("rare"))
+    total = F.aggregate("ranked.docs", F.lit(0).cast("long"), lambda x, y: x + y)
+    return ranked.select("doc", F.transform(rare, lambda r: F.hash(r["shingle"])).alias("rare"),
+                         (total / size).alias("reach"))
 
 
 def _share_rare(a: str, b: str) -> F.Column:
@@ -153,13 +157,12 @@ def _share_rare(a: str, b: str) -> F.Column:
     return F.arrays_overlap(first(a), first(b))
 
 
-def _other_pairs(lists: DataFrame, full: DataFrame) -> DataFrame:
+def _other_pairs(lists: DataFrame) -> DataFrame:
     """Pairs within an open list whose documents are not connected yet.
 
     Copies of one text that were each edited in several places have their edits as rarest
     shingles, so a large group of them costs few pairs.
     """
-    lists = lists.join(_rarest_shingles(full), "doc")
     return (lists.where("component <> main").alias("x")
             .join(lists.alias("y"), "key")
             .where("x.component <> y.component")
@@ -236,7 +239,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = kept(_confirmed(pairs, _full_sets(docs, paired)), "links")
     lists = kept(_open_lists(postings, connected_components(links)), "lists")
     full = kept(_full_sets(docs, lists.select("doc")).join(lists, "doc", "left_semi"), "sets")
-    rest = kept(_other_pairs(lists, full), "pairs")
+    ranked = kept(lists.select("key", "doc", "n", "keys").join(_rarest_shingles(full), "doc"), "lists")
+    links = links.unionByName(kept(_confirmed(_first_pairs(ranked), full), "links"))
+    lists = kept(_open_lists(ranked, connected_components(links)), "lists")
+    rest = kept(_other_pairs(lists), "pairs")
     groups = connected_components(links.unionByName(_confirmed(rest, full)))
     classes = (sets.select("set_key", "doc").join(groups.withColumnRenamed("id", "doc"), "doc", "left")
                .select("set_key", F.coalesce("component", "doc").alias("component")))

@@ -39,6 +39,12 @@ def test_near_duplicates_equal_brute_force(spark):
             changed[(7 * n + 31 * k) % 120] = f"x{n}"
         texts.append(" ".join(changed))
     texts += [" ".join(_words(60, n)) for n in range(20, 40)]
+    draw, hub = random.Random(3), _words(146, 3)
+    for n in range(60):  # a large group around one text, most of it too far from every other copy
+        changed = list(hub)
+        for _ in range(n % 6):
+            changed[draw.randrange(146)] = f"y{draw.randrange(3)}"
+        texts.append(" ".join(changed))
     low = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
     for text in texts:
