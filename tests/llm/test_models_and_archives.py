@@ -66,6 +66,16 @@ def test_blocks_of_careless_markup():
     assert blocks("") == []
 
 
+def test_icons_do_not_hide_the_text_after_them():
+    pages = {"<p>one <svg class='x'/> two<p>three": ["one two", "three"],
+             "<svg-icon></svg-icon><p>one</p><select-menu>two</select-menu><p>three": ["one", "two", "three"],
+             "<p>one <svg><g><text>no</text><title/></g></svg>two": ["one two"],
+             "<svg><foreignObject><p>no</p></foreignObject><text>no</text></svg><p>one": ["one"],
+             "<p>one<svg><path d='M0'></p>two<svg><path><h1>three</h1>": ["one", "two", "three"],
+             "<script >no</script ><style>no</style x>one<select><option>no</select>": ["one"]}
+    assert {page: [b.text for b in blocks(page)] for page in pages} == pages
+
+
 def test_article_text_without_its_surroundings(spark):
     layouts = Layouts([f"word{n}" for n in range(300)])
     labeller = train_labeller([layouts.page() for _ in range(1200)])
