@@ -15,6 +15,7 @@ from haulage.llm import chat_examples, packing, token_counts
 from haulage.llm.components import connected_components
 from haulage.llm.decontamination import benchmark_spans
 from haulage.llm.license_scan import license_matches
+from haulage.llm.license_texts import templates
 from haulage.llm.near_duplicates import near_duplicates
 
 DOCS = "doc_id long, text string, hits string, score double"
@@ -166,6 +167,33 @@ def test_licenses_are_found_in_sentences_and_paragraphs(spark):
     assert [found[i] for i in range(7)] == [["MIT"], ["CC-BY-NC-4.0"], [], [], [], ["Apache-2.0"], ["ISC"]]
 
 
+def test_licenses_are_found_inside_longer_passages(spark):
+    header = """/*
+ * Copyright (C) 2020 Somebody
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+ */"""
+    own = dict(templates())  # the last text of each licence, its longest for BSD
+    texts = {"The code was written in 2019 and is released under the MIT License.": ["MIT"],
+             "It is released under the MIT License and its fonts are available under CC BY-SA 4.0, both free.":
+                 ["CC-BY-SA-4.0", "MIT"],
+             header.format(""): ["GPL-3.0"], header.format("Affero "): ["AGPL-3.0"],
+             header.format("Lesser "): ["LGPL-3.0"],
+             f"Copyright 2020 Somebody\n{own['BSD-2-Clause']}\nint x;": ["BSD-2-Clause"],
+             f"Copyright 2020 Somebody\n{own['BSD-3-Clause']}\nint x;": ["BSD-3-Clause"],
+             "It is released under the": [], "MIT License": []}
+    found = {r.doc_id: r.matches for r in license_matches(_docs(spark, list(texts)).coalesce(1)).collect()}
+    assert [[m.license for m in found[i]] for i in range(len(texts))] == list(texts.values())
+    assert found[0][0].passage == "released under the MIT License"
+
+
 def test_checksum_of_a_piece_is_that_of_its_ids(spark):
     ids = np.array([7, 1], "<u4").tobytes()
     row = spark.createDataFrame([(bytearray(ids),)], "ids binary").selectExpr("crc32(ids) as crc").first()
