@@ -15,6 +15,9 @@ from haulage.llm.packing import default_tokenizer, pack_documents
 from haulage.scratch import scratch_folder
 from haulage.tables import load_table
 
+#: Documents so similar, in percent, are copies of one another.
+COPY_PERCENT = 80
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language: those without text or without a letter."""
@@ -24,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop every near duplicate but the one with the smallest id. Documents without an id stay."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    copies = near_duplicates(docs, COPY_PERCENT).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -30,7 +30,8 @@ def _docs(spark, texts):
     return spark.createDataFrame([(i, t, "x", 0.5) for i, t in enumerate(texts)], DOCS)
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_equal_brute_force(spark, percent):
     base = _words(120, 1)
     texts = [" ".join(base), " ".join(base), None, "", "  ", "one two", "one two", "ONE two", "one three",
              " ".join(_words(30_000, 2))]
@@ -55,9 +56,9 @@ def test_near_duplicates_equal_brute_force(spark):
     label = list(range(len(texts)))
     for _ in texts:
         for a, b in itertools.combinations(range(len(texts)), 2):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 label[a] = label[b] = min(label[a], label[b])
-    found = {r.doc_id: r for r in near_duplicates(_docs(spark, texts)).collect()}
+    found = {r.doc_id: r for r in near_duplicates(_docs(spark, texts), percent).collect()}
     assert [found[i].component_id for i in range(len(texts))] == label
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
     assert [found[i].kept for i in range(len(texts))] == [i == c for i, c in enumerate(label)]
