@@ -7,6 +7,7 @@ All but the last return the documents that go on, with their columns unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulage.llm.decontamination import benchmark_spans
 from haulage.llm.language_id import UNKNOWN, fit_languages, identify_languages
@@ -20,8 +21,14 @@ COPY_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: those without text or without a letter."""
-    found = identify_languages(docs, fit_languages(docs), *docs.columns)
+    """Drop documents in no language: those without text or without a letter.
+
+    If no document names its language, none can be learned, and all texts with a letter go on.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, *docs.columns)
     return found.where(found.lang_pred != UNKNOWN).select("document.*")
 
 
