@@ -18,6 +18,15 @@ from haulage.tables import load_table
 
 #: Documents so similar, in percent, are copies of one another.
 COPY_PERCENT = 80
+_ROW = "_row_key"
+
+
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for every row, as ids can be missing or repeated. They are written once,
+    so that each later read finds the same keys."""
+    path = scratch_folder(spark, "keyed-documents")
+    docs.withColumn(_ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,16 +42,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop every near duplicate but the one with the smallest id. Documents without an id stay."""
-    copies = near_duplicates(docs, COPY_PERCENT).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every group of near duplicates: the one with the smallest id, if any has one."""
+    keyed = _with_row_keys(spark, docs)
+    path = scratch_folder(spark, "groups")
+    (near_duplicates(keyed.select(F.col(_ROW).alias("doc_id"), "text"), COPY_PERCENT)
+     .select(F.col("doc_id").alias(_ROW), "component_id")
+     .join(keyed.select(_ROW, "doc_id"), _ROW).write.parquet(path))
+    groups = spark.read.parquet(path)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", _ROW)).getField(_ROW)
+    kept = groups.groupBy("component_id").agg(first.alias(_ROW))
+    copies = groups.join(kept, _ROW, "left_anti").select(_ROW)
+    return keyed.join(copies, _ROW, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that repeat a span of a benchmark item."""
-    spans = benchmark_spans(docs, load_table(spark, tables_dir, "benchmark"))
-    leaked = spans.where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _with_row_keys(spark, docs)
+    spans = benchmark_spans(keyed.select(F.col(_ROW).alias("doc_id"), "text"),
+                            load_table(spark, tables_dir, "benchmark"))
+    leaked = spans.where("n_hit > 0").select(F.col("doc_id").alias(_ROW))
+    return keyed.join(leaked, _ROW, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
