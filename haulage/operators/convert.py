@@ -126,4 +126,5 @@ def merge_with_single_header(records: DataFrame, header: list[str], destination:
         *[c.alias(h) for c, h in zip(cols, header)])
     write_csv(kept, destination, header="true")
     schema = ", ".join(f"`{h}` string" for h in header)
-    return read_csv(records.sparkSession, destination, schema=schema, header="true")
+    return read_csv(records.sparkSession, destination, schema=schema, header="true",
+                    lineSep="\n")

@@ -12,6 +12,8 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulage.formats import get_format
 from haulage.functions.inspect import preview, schema_rows
@@ -68,6 +70,22 @@ def copy_dataset(spark: SparkSession, fmt: str, source: str | list[str], destina
     return read_copy(spark, f.name, destination, df.schema)
 
 
+def copy_merged_parquet(spark: SparkSession, source: str | list[str], destination: str, *,
+                        required: StructType | None = None) -> DataFrame:
+    """Copy Parquet files whose columns differ to ``destination``, replacing it, and return the copy
+    read back with every column that any file has; it is null where a row's file lacks it.
+
+    The schemas of all files are united first, whatever their order, and a column with types that
+    don't fit together is refused before anything is written. Columns of ``required`` that no file has
+    are added as nulls.
+    """
+    df = read_dataset(spark, "parquet", source, mergeSchema=True)
+    missing = [f for f in required or [] if f.name not in df.columns]
+    df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
+    write_dataset(df, "parquet", destination, mode="overwrite")
+    return read_copy(spark, "parquet", destination, df.schema)
+
+
 def read_copy(spark: SparkSession, fmt: str, destination: str, schema) -> DataFrame:
     """Read a folder this library wrote, with the schema the rows had."""
     f = get_format(fmt)
@@ -80,4 +98,5 @@ def read_copy(spark: SparkSession, fmt: str, destination: str, schema) -> DataFr
         # to Spark's own corrupt-record column while reading it back.
         return read_format(spark, f.name, destination, multiline=False, schema=schema,
                            columnNameOfCorruptRecord="_unparsed_copy_line")
-    return read_format(spark, f.name, destination, schema=schema)
+    options = {"lineSep": "\n"} if f.name == "csv" else {}
+    return read_format(spark, f.name, destination, schema=schema, **options)

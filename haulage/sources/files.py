@@ -13,6 +13,7 @@ DataFrame; nothing is collected. Options default to a faithful reading of the da
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,12 +79,46 @@ def _reader(spark: SparkSession, schema: StructType | str | None, options: dict)
     return reader.options(**{k: str(v) if isinstance(v, bool) else v for k, v in options.items()})
 
 
+def _line_ends(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """The files of ``paths`` by their line end, if some file's is not LF; else nothing."""
+    lines = _reader(spark, None, {"lineSep": "\n"}).text(paths)
+    value, returns = F.col("value"), F.length("value") - F.length(F.replace("value", F.lit("\r")))
+    per_file = (lines.select(file_path_column().alias("path"), F.col("_metadata.file_size").alias("size"),
+                             F.octet_length("value").alias("bytes"), returns.alias("returns"),
+                             value.endswith("\r").cast("long").alias("last"))
+                .groupBy("path", "size").agg(F.count(F.lit(1)).alias("lines"), F.sum("bytes").alias("bytes"),
+                                             F.sum("returns").alias("returns"), F.sum("last").alias("last")))
+    # A file of bare CRs does not end in LF. The size of a compressed file does not tell.
+    ends_in_lf = ~F.col("path").endswith(".gz") & (F.col("size") > F.col("bytes") + F.col("lines") - 1)
+    bare = ~ends_in_lf & ((F.col("returns") - F.col("last") >= F.col("lines"))
+                          | ~F.col("path").endswith(".gz") & (F.col("lines") == 1) & (F.col("last") == 1))
+    end = F.when(bare, "\r").when(2 * F.col("last") > F.col("lines"), "\r\n").otherwise("\n")
+    per_file = per_file.select("path", end.alias("end"))
+    if per_file.where(F.col("end") != "\n").isEmpty():
+        return {}
+    return {row.end: sorted(row.paths) for row in
+            per_file.groupBy("end").agg(F.collect_list("path").alias("paths")).collect()}
+
+
 def read_csv(spark: SparkSession, paths: Paths, *, multiline: bool = True,
              schema: StructType | str | None = None, with_path: bool = False,
              **options) -> DataFrame:
-    """Headerless CSV; without a schema the columns are _c0.._cN, all strings."""
+    """Headerless CSV; without a schema the columns are _c0.._cN, all strings.
+
+    Line breaks inside quoted values stay as they are. The reader takes one line end for all files, so
+    unless ``lineSep`` names it, a first pass finds out which files end lines in CRLF or CR.
+    """
     opts = {**CSV_READ_OPTIONS, "multiLine": str(multiline).lower(), **options}
-    return _with_path(_reader(spark, schema, opts).csv(_as_list(paths)), with_path)
+    paths = _as_list(paths)
+    ends = _line_ends(spark, paths) if multiline and "lineSep" not in options else {}
+    if not ends:
+        if multiline:
+            opts.setdefault("lineSep", "\n")
+        return _with_path(_reader(spark, schema, opts).csv(paths), with_path)
+    schema = schema or _reader(spark, None, opts).csv(paths).schema
+    return reduce(DataFrame.unionByName, (
+        _with_path(_reader(spark, schema, {**opts, "lineSep": end}).csv(files), with_path)
+        for end, files in sorted(ends.items())))
 
 
 def read_json(spark: SparkSession, paths: Paths, *, multiline: bool = False,
