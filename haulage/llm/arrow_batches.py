@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 BATCH_BYTES = 4 << 20
@@ -19,3 +22,12 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     if conf.get(_SETTING) == _DEFAULT:
         conf.set(_SETTING, f"{BATCH_BYTES}b")
     return df
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system. Worker processes serve many tasks and otherwise keep as much
+    as the largest one needed, next to what an executor's other workers hold."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
