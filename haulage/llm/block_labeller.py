@@ -10,14 +10,14 @@ import zlib
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
+from haulage.llm import words
 from haulage.llm.html_blocks import Block
 
 PATH_SIZE, WORD_SIZE, COUNTS = 64, 16, 4
 INPUT = PATH_SIZE + WORD_SIZE + COUNTS
 HIDDEN = 24
-#: Words of a block that enter its word vector; the counts cover the whole block.
-WORDS_READ = 32
 
 
 @lru_cache(maxsize=50_000)
@@ -32,14 +32,26 @@ def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     return sum((_hashed(t, PATH_SIZE) for t in dict.fromkeys(tokens + own)), np.zeros(PATH_SIZE))
 
 
-def inputs(page: list[Block]) -> np.ndarray:
-    out = np.zeros((len(page), INPUT), np.float32)
-    for row, (path, text, linked) in zip(out, page):
-        words = text.lower().split(" ", WORDS_READ)[:WORDS_READ]
-        row[:PATH_SIZE] = _path_vector(path)
-        row[PATH_SIZE: -COUNTS] = sum(_hashed(w[:20], WORD_SIZE) for w in words) / len(words) / 4
-        row[-COUNTS:] = (np.log1p(len(text)) / 5, min(1, linked / len(text)),
-                         text[-1] in ".!?", len(page) < 3)
+def _word_vectors(texts: list[str]) -> np.ndarray:
+    """The mean vector of all words of each text. A word's coordinates are the bits of its hash, as signs."""
+    found = words.hash_words(pa.array(texts, pa.string()), words.NON_SPACE)
+    out = np.empty((len(texts), WORD_SIZE), np.float32)
+    for bit in range(WORD_SIZE):
+        ones = np.concatenate(([0], np.cumsum(found.hashes >> np.uint64(bit) & np.uint64(1), dtype=np.int64)))
+        out[:, bit] = 2 * np.diff(ones[found.first]) / np.maximum(np.diff(found.first), 1) - 1
+    return out
+
+
+def inputs(pages: list[list[Block]]) -> list[np.ndarray]:
+    """The input vectors of every block of each page."""
+    out = [np.zeros((len(page), INPUT), np.float32) for page in pages]
+    vectors = np.split(_word_vectors([b.text for page in pages for b in page]), np.cumsum([*map(len, pages)])[:-1])
+    for page, rows, own in zip(pages, out, vectors):
+        rows[:, PATH_SIZE: -COUNTS] = own / 4
+        for row, (path, text, linked) in zip(rows, page):
+            row[:PATH_SIZE] = _path_vector(path)
+            row[-COUNTS:] = (np.log1p(len(text)) / 5, min(1, linked / len(text)),
+                             text[-1] in ".!?", len(page) < 3)
     return out
 
 
@@ -113,7 +125,7 @@ class BlockLabeller:
         order = sorted((i for i, page in enumerate(pages) if page), key=lambda i: len(pages[i]))
         for start in range(0, len(order), together):
             part = order[start: start + together]
-            x, mask = padded([inputs(pages[i]) for i in part])
+            x, mask = padded(inputs([pages[i] for i in part]))
             found = self.scores(x, mask) > 0.5
             for column, i in enumerate(part):
                 out[i] = found[: len(pages[i]), column]
@@ -132,7 +144,8 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def train(pages: list[tuple[list[Block], list[bool]]], passes: int = 8, rate: float = 0.01) -> BlockLabeller:
     """Fit a labeller to pages with known labels, by Adam on batches of pages."""
     model, random = BlockLabeller(), np.random.default_rng(9)
-    read = [(inputs(page), np.array(truth, np.float32)) for page, truth in pages]
+    read = [(page, np.array(truth, np.float32))
+            for page, (_, truth) in zip(inputs([page for page, _ in pages]), pages)]
     first, second = ([np.zeros_like(w) for w in model.weights] for _ in range(2))
     step = 0
     for _ in range(passes):

@@ -15,18 +15,16 @@ from haulage.llm.html_blocks import blocks
 from haulage.llm.page_layouts import Layouts
 from haulage.tables import load_table
 
-#: The labeller practises on so many composed pages, with the words of about so many real ones.
+#: The labeller practises on so many composed pages, with the words of so many real ones.
 PRACTICE_PAGES = 1200
 SAMPLE_PAGES = 100
 
 
-def fit_labeller(pages: DataFrame) -> BlockLabeller:
-    """Train a block labeller. Its practice pages take their words from a bounded sample of
-    ``pages`` (page_id, html); their layouts and labels are known by construction."""
-    count = pages.count()
-    draw = F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = (pages.where(F.col("html").isNotNull() & (draw < min(1.0, SAMPLE_PAGES / max(count, 1))))
-              .select(F.substring("html", 1, 20_000).alias("html")).toArrow()["html"].to_pylist())
+def fit_labeller(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> BlockLabeller:
+    """Train a block labeller. Its practice pages take their words from ``sample_pages`` whole pages
+    of ``pages`` (page_id, html), drawn by their hash; their layouts and labels are known by construction."""
+    sample = (pages.where("html is not null").orderBy(F.xxhash64("html", "page_id")).limit(sample_pages)
+              .select("html").toArrow()["html"].to_pylist())
     vocabulary = {w for page in sample for block in blocks(page) for w in block.text.split()}
     layouts = Layouts(sorted(vocabulary))
     return train([layouts.page() for _ in range(PRACTICE_PAGES)])
