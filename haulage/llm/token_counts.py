@@ -69,12 +69,17 @@ class PieceTransducer:
         self._sides: dict[tuple[int, int], list[tuple[int, float]] | None] = {}
         self._restart()
 
-    def _restart(self) -> None:
+    def _restart(self, kept: tuple = ((b"", -1, 0),)) -> int:
+        """Forget all states but the first and ``kept``; returns the number of ``kept``."""
         #: A state: for each position from which a token may still grow, the bytes since, the
         #: last token before it and the tokens so far; the end of the text comes last.
         self._states = [((b"", -1, 0),)]
         self._number = {self._states[0]: 0}
         self._moves: dict[int, tuple[int, int]] = {}
+        if kept not in self._number:
+            self._number[kept] = len(self._states)
+            self._states.append(kept)
+        return self._number[kept]
 
     def _encode(self, text: bytes) -> list[int]:
         tokens = [self._token[text[i: i + 1]] for i in range(len(text))]
@@ -143,13 +148,14 @@ class PieceTransducer:
         return move
 
     def count(self, piece: bytes) -> int:
-        if len(self._moves) > _MOVES:
-            self._restart()
         state = total = 0
         moves = self._moves
         for byte in piece:
             move = moves.get(state << 8 | byte)
             if move is None:
+                if len(moves) > _MOVES:
+                    state = self._restart(self._states[state])
+                    moves = self._moves
                 move = self._compile(state, byte)
             state = move[0]
             total += move[1]
