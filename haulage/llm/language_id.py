@@ -15,29 +15,32 @@ from haulage.llm.arrow_batches import in_small_batches
 from haulage.llm.language_model import LanguageField, features, train
 from haulage.tables import load_table
 
-#: The training sample holds about so many documents of each language, or all if there are fewer,
-#: and so many characters of each, from a place chosen by the document's hash.
+#: By default the training sample holds about so many documents of each language, or all if there are
+#: fewer, and so many characters of each, from a place chosen by the document's hash.
 SAMPLE_DOCUMENTS = 300
 SAMPLE_CHARACTERS = 1500
 UNKNOWN = "und"
 
 
-def fit_languages(labelled: DataFrame) -> LanguageField:
-    """Train on a bounded sample of ``labelled`` (doc_id, text, lang). Rows without a language or
-    a letter teach nothing; without any, the model knows no language."""
+def fit_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS,
+                  sample_characters: int = SAMPLE_CHARACTERS) -> LanguageField:
+    """Train on a bounded sample of ``labelled`` (doc_id, text, lang): about ``sample_documents`` of each
+    language, twice as many in all at most, and ``sample_characters`` of each. Rows without a language
+    or a letter teach nothing; without any, the model knows no language."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
         return train([], [])
     share = F.create_map(*(F.lit(x) for lang, n in counts.items()
-                           for x in (lang, min(1.0, SAMPLE_DOCUMENTS / n))))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    start = F.pmod(F.xxhash64(F.lit(1), "doc_id"),
-                   F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1)
-    sample = (usable.where(draw < share[F.col("lang")])
-              .select("doc_id", "lang", F.col("text").substr((start + 1).cast("int"), F.lit(SAMPLE_CHARACTERS))
-                      .alias("text"))
-              .toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
+                           for x in (lang, min(1.0, sample_documents / n))))
+    # Ids can be missing, so the text decides too.
+    drawn = F.xxhash64("doc_id", "text")
+    start = F.pmod(F.xxhash64(F.lit(1), "doc_id", "text"),
+                   F.greatest(F.length("text") - sample_characters, F.lit(0)) + 1)
+    sample = (usable.where(F.pmod(drawn, F.lit(1 << 30)) / float(1 << 30) < share[F.col("lang")])
+              .select("lang", drawn.alias("drawn"),
+                      F.col("text").substr((start + 1).cast("int"), F.lit(sample_characters)).alias("text"))
+              .orderBy("drawn", "lang").limit(2 * sample_documents * len(counts)).toArrow())
     return train(sample["text"].to_pylist(), sample["lang"].to_pylist())
 
 
