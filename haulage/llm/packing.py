@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from haulage.llm.arrow_batches import in_small_batches
+from haulage.llm.arrow_batches import give_back_memory, in_small_batches
 from haulage.llm.recent_values import RecentValues
 from haulage.llm.token_counts import byte_of_letter
 from haulage.tables import load_table
@@ -116,6 +116,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str,
             "ids": pa.array(ids, pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         tokens = word_tokens(tokenizer_path)
         end, pieces, held = np.array([END_ID], "<u4").tobytes(), [], 0
         for batch in batches:
@@ -131,6 +132,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str,
                         pieces, held = [], 0
         if pieces:
             yield rows(pieces)
+        give_back_memory()
 
     return (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(run, "doc_id long, start long, length long, doc_tokens long, ids binary")
