@@ -5,6 +5,9 @@ end. Its Dice coefficient with a template is twice the number of bigrams they sh
 counted, over the number they have together. A run that reaches the coefficient d has at most
 (2 - d) / d times as many bigrams as the template, and the best one starts and ends with a shared
 bigram. So only runs between shared bigrams that lie close together are compared, on hashes.
+
+Licences differ in a word or a number, which hardly changes the coefficient of a notice that names
+one. Such a notice therefore also has to hold every word of the name and its version.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from haulage.llm import words
 from haulage.llm.arrow_batches import in_small_batches
-from haulage.llm.license_texts import templates
+from haulage.llm.license_texts import OPTIONAL, names_in_notices, templates
 from haulage.tables import load_table
 
 SIMILARITY = 0.8
@@ -64,6 +67,12 @@ class Templates:
         self._known = np.unique(np.concatenate(pairs))
         self._templates = [(name, p.size, np.bincount(np.searchsorted(self._known, p), minlength=self._known.size))
                            for (name, _), p in zip(texts, pairs) if p.size]
+        names = names_in_notices()
+        needed = [" ".join(w for w in _WORD.findall(names.get(text, ("", ""))[1]) if w.lower() not in OPTIONAL)
+                  for _, text in texts]
+        hashed = words.hash_words(pa.array(needed, pa.string()), words.ALPHANUMERIC)
+        self._needed = [set(hashed.hashes[a:b].tolist())
+                        for a, b, p in zip(hashed.first, hashed.first[1:], pairs) if p.size]
         self._seen = np.zeros(1 << 16, bool)
         self._seen[self._known & np.uint64(0xFFFF)] = True
 
@@ -115,8 +124,14 @@ class Templates:
         owner = np.searchsorted(found.first, at, side="right") - 1
         same = (self._known[place] == pairs[at]) & (at + 1 < found.first[owner + 1])
         at, place, owner = at[same], place[same], owner[same]
-        notices = [n for template in self._templates
-                   for _, own in groupby(self._notices(*template, at, place, owner), lambda n: n.text)
+
+        def named(template: tuple, needed: set[int]) -> Iterator[Notice]:
+            for n in self._notices(*template, at, place, owner):
+                if needed <= set(found.hashes[n.start: n.stop].tolist()):
+                    yield n
+
+        notices = [n for template, needed in zip(self._templates, self._needed)
+                   for _, own in groupby(named(template, needed), lambda n: n.text)
                    for n in _apart(list(own))]
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         for i, own in groupby(sorted(notices, key=lambda n: n.text), lambda n: n.text):

@@ -12,22 +12,29 @@ CREATIVE_COMMONS = {"BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "
                     "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 
+#: The GNU licences by version, with their abbreviations.
+GNU = {"AGPL-3.0": ("GNU Affero General Public License", "AGPL", "3"),
+       "GPL-2.0": ("GNU General Public License", "GPL", "2"), "GPL-3.0": ("GNU General Public License", "GPL", "3"),
+       "LGPL-2.1": ("GNU Lesser General Public License", "LGPL", "2.1"),
+       "LGPL-3.0": ("GNU Lesser General Public License", "LGPL", "3")}
+
 NAMES = {
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0"),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "CC0-1.0": ("CC0 1.0", "the CC0 1.0 Universal Public Domain Dedication"),
-    "GPL-2.0": ("the GNU General Public License, version 2",),
-    "GPL-3.0": ("the GNU General Public License, version 3",),
     "ISC": ("the ISC License",),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "MIT": ("the MIT License",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+} | {licence: (f"the {name}, version {version}", f"the {name} v{version}", f"the {name} v{version}.0",
+               f"the GNU {short} v{version}", f"{short}v{version}", licence)
+     for licence, (name, short, version) in GNU.items()
 } | {f"CC-{code}-4.0": (f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License")
      for code, name in CREATIVE_COMMONS.items()}
 
+#: Words of a name that a notice can do without.
+OPTIONAL = frozenset(("a", "the", "version", "international"))
+
 _BSD_START = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted "
     "provided that the following conditions are met: 1. Redistributions of source code must retain the "
@@ -106,8 +113,14 @@ PARAGRAPHS = {
      for code, name in CREATIVE_COMMONS.items()}
 
 
+def names_in_notices() -> dict[str, tuple[str, str]]:
+    """Every notice that names a licence, with the licence and the name as it is written there."""
+    found = {phrase.format(name): (licence, name) for licence, names in NAMES.items()
+             for name in names for phrase in PHRASES}
+    return found | {f"SPDX-License-Identifier: {licence}": (licence, licence) for licence in NAMES}
+
+
 def templates() -> list[tuple[str, str]]:
     """(licence, text) of every template."""
-    notices = [(licence, phrase.format(name)) for licence, names in NAMES.items()
-               for name in names for phrase in PHRASES]
-    return notices + [(licence, text) for licence, texts in PARAGRAPHS.items() for text in texts]
+    return [(licence, notice) for notice, (licence, _) in names_in_notices().items()] + [
+        (licence, text) for licence, texts in PARAGRAPHS.items() for text in texts]

@@ -1,15 +1,19 @@
 """Vector search, web pages, archives and language identification on made-up rows."""
 
 import io
+import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from haulage.llm import warc
+from haulage.llm import language_id, token_counts, warc
+from haulage.llm.block_labeller import inputs
 from haulage.llm.block_labeller import train as train_labeller
-from haulage.llm.html_blocks import blocks
+from haulage.llm.html_blocks import Block, blocks
 from haulage.llm.html_extraction import extract_text
 from haulage.llm.language_id import document_languages, fit_languages, identify_languages
 from haulage.llm.page_layouts import Layouts
@@ -107,3 +111,27 @@ def test_texts_without_letters_have_no_language(spark):
         1: "en", 2: "de", 3: "und", 4: "und", 5: "und", 6: "en"}
     untaught = identify_languages(table, fit_languages(table.where("lang is null")), "doc_id")
     assert {(r.lang_pred, r.score) for r in untaught.collect()} == {("und", 0.0)}
+
+
+def test_language_sample_is_bounded_without_ids(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(language_id, "train", lambda texts, labels: taken.append((texts, labels)))
+    rows = [(None, f"word{n} and more", "en") for n in range(900)] + [(None, "le même", "fr")] * 900
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    language_id.fit_languages(docs, sample_documents=30, sample_characters=10)
+    texts, labels = taken[0]
+    assert 10 <= labels.count("en") <= len(texts) <= 120 and max(map(len, texts)) <= 10
+
+
+def test_every_word_of_a_block_is_read():
+    first, second = ([Block(("article p",), " ".join(["same"] * 200 + [last]), 0)] for last in ("one", "two"))
+    a, b = inputs([first, second])
+    assert (a != b).any() and np.array_equal(inputs([first])[0], a)
+
+
+def test_transducer_stays_small_inside_one_long_word(monkeypatch):
+    monkeypatch.setattr(token_counts, "_MOVES", 2000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE)
+    counts, word = token_counts.ChunkCounts(path), "".join(random.Random(1).choices("abcdefghijklmnop", k=20_000))
+    assert counts.of_text(word) == len(Tokenizer.from_file(path).encode(word, add_special_tokens=False).ids)
+    assert len(counts._piece._moves) <= 2001

@@ -189,7 +189,12 @@ def test_licenses_are_found_inside_longer_passages(spark):
              header.format("Lesser "): ["LGPL-3.0"],
              f"Copyright 2020 Somebody\n{own['BSD-2-Clause']}\nint x;": ["BSD-2-Clause"],
              f"Copyright 2020 Somebody\n{own['BSD-3-Clause']}\nint x;": ["BSD-3-Clause"],
-             "It is released under the": [], "MIT License": []}
+             "It is released under the": [], "MIT License": [],
+             # Names that differ from a listed one in a word or a number.
+             "Licensed under the GNU General Public License v3.": ["GPL-3.0"], "Released under GPLv2, as is.": ["GPL-2.0"],
+             "Licensed under CC BY-SA 3.0.": [], "Licensed under the Apache License 1.1.": [],
+             "It was released under the MIT Press.": [], "# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+             "SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0"], "SPDX-License-Identifier: Zlib": []}
     found = {r.doc_id: r.matches for r in license_matches(_docs(spark, list(texts)).coalesce(1)).collect()}
     assert [[m.license for m in found[i]] for i in range(len(texts))] == list(texts.values())
     assert found[0][0].passage == "released under the MIT License"
