@@ -82,6 +82,8 @@ def _reader(spark: SparkSession, schema: StructType | str | None, options: dict)
 def _line_ends(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
     """The files of ``paths`` by their line end, if some file's is not LF; else nothing."""
     lines = _reader(spark, None, {"lineSep": "\n"}).text(paths)
+    if not lines.agg(F.bool_or(F.contains("value", F.lit("\r")))).first()[0]:
+        return {}
     value, returns = F.col("value"), F.length("value") - F.length(F.replace("value", F.lit("\r")))
     per_file = (lines.select(file_path_column().alias("path"), F.col("_metadata.file_size").alias("size"),
                              F.octet_length("value").alias("bytes"), returns.alias("returns"),
@@ -93,11 +95,9 @@ def _line_ends(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
     bare = ~ends_in_lf & ((F.col("returns") - F.col("last") >= F.col("lines"))
                           | ~F.col("path").endswith(".gz") & (F.col("lines") == 1) & (F.col("last") == 1))
     end = F.when(bare, "\r").when(2 * F.col("last") > F.col("lines"), "\r\n").otherwise("\n")
-    per_file = per_file.select("path", end.alias("end"))
-    if per_file.where(F.col("end") != "\n").isEmpty():
-        return {}
-    return {row.end: sorted(row.paths) for row in
-            per_file.groupBy("end").agg(F.collect_list("path").alias("paths")).collect()}
+    files = {row.end: sorted(row.paths) for row in
+             per_file.groupBy(end.alias("end")).agg(F.collect_list("path").alias("paths")).collect()}
+    return files if set(files) != {"\n"} else {}
 
 
 def read_csv(spark: SparkSession, paths: Paths, *, multiline: bool = True,
