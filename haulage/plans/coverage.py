@@ -41,7 +41,8 @@ def _key(way: str, path: Column, format_name: Column, segments: Column | None =
                     (F.lit(0) if segments is None else segments).alias("segments"))
 
 
-def _request_keys() -> Column:
+def request_keys() -> Column:
+    """The lookup keys of a read, from its columns path, format and is_local."""
     path, name = F.col("path"), F.col("format")
     folder = parent_prefix(F.substring_index(path, "*", 1))
     return F.array_compact(F.array(
@@ -51,7 +52,8 @@ def _request_keys() -> Column:
         F.when(path.contains("*"), _key("glob", folder, name, F.size(F.split(path, "/"))))))
 
 
-def _file_keys() -> Column:
+def file_keys() -> Column:
+    """The lookup keys of a file, from its columns path ('bucket/key') and object_key."""
     path, parts = F.col("path"), F.split("path", "/")
     ending = F.lit(None).cast("string")
     for name, end in ENDINGS.items():
@@ -72,7 +74,7 @@ def _file_keys() -> Column:
             above, lambda folder: _key("glob", folder, name, F.size(parts))))))
 
 
-def _matches(glob: Column, path: Column) -> Column:
+def glob_matches(glob: Column, path: Column) -> Column:
     """Whether a path matches a glob whose '*' stands for any characters but '/'."""
     pattern = F.concat(F.lit(r"^\Q"), F.replace(glob, F.lit("*"), F.lit(r"\E[^/]*\Q")), F.lit(r"\E\z"))
     return F.rlike(path, pattern)
@@ -84,11 +86,11 @@ def files_not_read(objects: DataFrame, requests: DataFrame, runs: DataFrame) ->
     files = (current_objects(objects, ["object_id", "size_bytes", "modified_at"])
              .where((F.col("size_bytes") > 0) & ~has_hidden_segment("object_key"))
              .withColumn("path", F.concat_ws("/", "bucket_name", "object_key")))
-    asked = (read_paths(requests, runs).withColumn("key", F.explode(_request_keys()))
+    asked = (read_paths(requests, runs).withColumn("key", F.explode(request_keys()))
              .select("key", F.when(F.col("key.way") == "glob", F.col("path")).alias("glob"), "last_success")
              .groupBy("key", "glob").agg(F.max("last_success").alias("last_success")))
-    reads = (files.select("object_id", "path", F.explode(_file_keys()).alias("key"))
-             .join(asked, "key").where(F.col("glob").isNull() | _matches(F.col("glob"), F.col("path")))
+    reads = (files.select("object_id", "path", F.explode(file_keys()).alias("key"))
+             .join(asked, "key").where(F.col("glob").isNull() | glob_matches(F.col("glob"), F.col("path")))
              .groupBy("object_id").agg(F.max("last_success").alias("last_success")))
     return (files.join(reads, "object_id", "left")
             .where(F.col("last_success").isNull() | (F.col("last_success") <= F.col("modified_at")))
