@@ -9,10 +9,12 @@ layer, so the destination may be a local, HDFS or object-store URI.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulage.sources.arrow_files import ArrowFiles, arrow_files
 from haulage.sources.files import file_path_column, read_text
 
 
@@ -20,22 +22,21 @@ def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
 
 
-def _open(path: str):
-    from haulage.plans.drift import arrow_filesystem
-    filesystem, inner = arrow_filesystem(path)
+def _open(access: ArrowFiles, path: str):
+    filesystem, inner = access.locate(path)
     parent = inner.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     return filesystem.open_output_stream(inner)
 
 
-def _write_files(rows):
+def _write_files(access: ArrowFiles, rows):
     current, out = None, None
     for r in rows:
         if r["target"] != current:
             if out is not None:
                 out.close()
             current = r["target"]
-            out = _open(current)
+            out = _open(access, current)
         if r["value"] is not None:
             out.write((r["value"] + "\n").encode("utf-8"))
     if out is not None:
@@ -65,7 +66,7 @@ def normalize_line_endings(spark: SparkSession, files: Sequence[str], source_roo
                 "rel", "target")
     (with_target.unionByName(empties)
      .repartition("target").sortWithinPartitions("target", "_split", "_pos")
-     .foreachPartition(_write_files))
+     .foreachPartition(partial(_write_files, arrow_files(spark, [destination_root]))))
     return copied_file_report(spark, listing)
 
 
