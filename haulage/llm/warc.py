@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.llm.arrow_batches import in_small_batches
-from haulage.plans.drift import arrow_filesystem
 from haulage.scratch import scratch_folder
+from haulage.sources.arrow_files import arrow_files
 from haulage.tables import load_table
 
 #: An archive file is closed once it holds so many compressed bytes.
@@ -128,9 +128,10 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_B
                 .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("pages"))
                 .where("pages > 1 and first is not null").select("sha1", "first"))
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
+    access = arrow_files(spark, [folder])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = arrow_filesystem(folder)
+        filesystem, base = access.locate(folder)
         filesystem.create_dir(base, recursive=True)
         name, out, records = "", None, 0
         for batch in batches:
@@ -181,7 +182,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                             ("intact", pa.bool_())])
         for batch in batches:
             for path in batch["path"].to_pylist():
-                filesystem, inner = arrow_filesystem(path)
+                filesystem, inner = access.locate(path)
                 with filesystem.open_input_stream(inner, compression=None) as stream:
                     held, size = [], 0
                     for row in rows(stream):
@@ -192,6 +193,9 @@ def read_archives(files: DataFrame) -> DataFrame:
                             held, size = [], 0
                     yield pa.RecordBatch.from_pylist(held, schema)
 
+    # One row per bucket, however many files there are.
+    buckets = files.select(F.regexp_extract("path", "^s3a://[^/]+", 0)).distinct().collect()
+    access = arrow_files(files.sparkSession, [b[0] for b in buckets])
     count = files.count()
     return files.select("path").repartition(max(1, min(count, 10_000))).mapInArrow(run, _RECORD)
 
