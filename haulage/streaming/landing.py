@@ -21,13 +21,19 @@ def _file_name() -> F.Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def landed_text_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
-                      ) -> DataFrame:
+def landed_text_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A stream of (file, value): one row per line of each file landing in ``landing``
-    (LF, CRLF and CR end lines; blank lines are '')."""
+    (LF, CRLF and CR end lines; blank lines are '').
+
+    A micro-batch takes a second or so whatever it holds, so many small files need a bound in bytes
+    rather than in files.
+    """
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.load(landing).select(_file_name().alias("file"), "value")
 
 

@@ -28,6 +28,15 @@ def test_text_landing_restart(spark, workdir):
     assert got == [(1, ""), (1, "a"), (1, "b "), (22, "c")]
 
 
+def test_many_small_files_land_in_one_batch(spark, workdir):
+    for i in range(12):
+        write_lines(f"{workdir}/landing/{i}.txt", [f"line {i}"])
+    lines = landing.landed_text_lines(spark, f"{workdir}/landing", max_bytes_per_trigger=1 << 20)
+    _drain(landing.append_to_parquet(lines, f"{workdir}/table", f"{workdir}/ckpt"))
+    assert sorted(os.listdir(f"{workdir}/ckpt/commits"))[-1] == "0"
+    assert spark.read.parquet(f"{workdir}/table").count() == 12
+
+
 def test_json_landing_marks_only_malformed_lines(spark, workdir):
     land = f"{workdir}/landing"
     write_lines(f"{land}/f.json", ['{"id": "1", "pages_i": "12"}', " ", '{"id": "2",}'])
