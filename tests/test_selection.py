@@ -7,6 +7,7 @@ import pytest
 from haulage.sources.selection import (
     InputNotFoundError,
     WrongExtensionError,
+    FileSystems,
     read_dataset,
     resolve_input,
 )
@@ -74,3 +75,10 @@ def test_unknown_format_is_refused(spark, tree):
     from haulage.formats import UnknownFormatError
     with pytest.raises(UnknownFormatError):
         resolve_input(spark, "txt", f"{tree}/d")
+
+
+def test_a_file_system_is_opened_once_for_many_paths(spark, tree):
+    systems = FileSystems(spark)
+    for name in ("a.txt", "b.txt", "b"):
+        assert resolve_input(spark, "text", f"{tree}/d/{name}", systems).kind == "file"
+    assert systems.locate(f"{tree}/d")[1] is systems.locate(f"{tree}/e")[1]
