@@ -9,6 +9,7 @@ from haulage.sources.selection import (
     WrongExtensionError,
     FileSystems,
     read_dataset,
+    read_every_folder,
     resolve_input,
 )
 from tests.fixtures import write_lines
@@ -77,6 +78,15 @@ def test_unknown_format_is_refused(spark, tree):
         resolve_input(spark, "txt", f"{tree}/d")
 
 
+def test_every_folder_is_read_in_one_scan(spark, tree):
+    write_lines(f"{tree}/d/_k=1/k.txt", ["k1"])
+    got = read_every_folder(spark, tree, ["d/_tmp", "d/_k=1"])
+    assert len(got.inputFiles()) == len(set(got.inputFiles()))
+    assert sorted(map(tuple, got.collect())) == sorted(
+        [("d", v) for v in ("a1", "a2", "b1", "c1", "n1,tok", "g1", "s1")]
+        + [("d/sub", "s1"), ("d/sub", "x1"), ("d/sub/deeper", "x1"), ("d/_tmp", "t1"), ("d/_k=1", "k1"), ("e", "x")])
+
+
 def test_a_file_system_is_opened_once_for_many_paths(spark, tree):
     systems = FileSystems(spark)
     for name in ("a.txt", "b.txt", "b"):
