@@ -127,3 +127,23 @@ def test_text_scan_line_ends(spark, workdir):
     write_lines(f"{workdir}/e/b.txt", ["c", "d"], eol="\r")
     assert sorted(r.value for r in read_text(spark, f"{workdir}/e").collect()) == \
         ["", "a", "b", "c", "d"]
+
+
+def test_documents_have_the_schema_that_spark_infers(spark, workdir):
+    # Made-up documents: objects, arrays and a damaged one, with line ends inside.
+    texts = ['{"a": 1,\n "u": [{"x": "ü"}]}', '[{"a": 2.5},\n {"b": "c"}]', '{"a":\n 3']
+    for i in range(60):
+        os.makedirs(f"{workdir}/d", exist_ok=True)
+        with open(f"{workdir}/d/{i}.json", "w", encoding="utf-8") as f:
+            f.write(texts[i % 3])
+    docs = read_json(spark, f"{workdir}/d", multiline=True)
+    plain = spark.read.options(multiLine="true").json(f"{workdir}/d")
+    assert docs.schema == plain.schema
+    assert sorted(map(str, docs.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_documents_that_all_fail_keep_their_whole_text(spark, workdir):
+    os.makedirs(f"{workdir}/d")
+    with open(f"{workdir}/d/1.json", "w") as f:
+        f.write('{"a":\n 3')  # damaged for the test
+    assert [r[0] for r in read_json(spark, f"{workdir}/d", multiline=True).collect()] == ['{"a":\n 3']
