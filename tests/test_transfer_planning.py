@@ -37,6 +37,31 @@ def test_waves_keep_the_order_of_overlapping_requests(spark):
     assert transfer_waves(_requests(spark, rows).where("false")).collect() == []
 
 
+def test_waves_of_a_log_cut_into_blocks(spark):
+    # One location is written again and again, so there are far more waves than blocks.
+    rows = [(i, i // 3, "csv", f"s3a://a/{i % 7}/in", f"s3a://b/{'x' if i % 2 else f'x/{i % 5}'}") for i in range(60)]
+    rows += [(i, i // 5, "csv", f"s3a://b/x/{i % 5}/deep", f"s3a://a/{i % 7}") for i in range(60, 90)]
+    parts = {i: (read[6:].split("/"), write[6:].split("/")) for i, _, _, read, write in rows}
+
+    def overlap(one, other):
+        return all(a == b for a, b in zip(one, other))
+
+    want = {}
+    for i in sorted(parts, key=lambda i: (rows[i][1], i)):
+        read, write = parts[i]
+        want[i] = 1 + max((wave for j, wave in want.items() if overlap(write, parts[j][0])
+                           or overlap(write, parts[j][1]) or overlap(read, parts[j][1])), default=0)
+    status = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("waves", "waves")
+    try:
+        got = transfer_waves(_requests(spark, rows), block_requests=30)
+        jobs = len(status.getJobIdsForGroup("waves"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.request_id: r.wave for r in got.collect()} == want
+    assert max(want.values()) > 40 and jobs < 2 * max(want.values())
+
+
 def test_outdated_copies_through_chains_and_circles(spark):
     requests = _requests(spark, [
         (1, 0, "csv", "s3a://a/in/*", "s3a://b/one"), (2, 0, "csv", "/data/b/one/*.csv", "s3a://b/two"),
