@@ -86,11 +86,12 @@ def files_not_read(objects: DataFrame, requests: DataFrame, runs: DataFrame) ->
     files = (current_objects(objects, ["object_id", "size_bytes", "modified_at"])
              .where((F.col("size_bytes") > 0) & ~has_hidden_segment("object_key"))
              .withColumn("path", F.concat_ws("/", "bucket_name", "object_key")))
+    # Each file and read has many keys, which Spark doesn't count when it picks a side to broadcast.
     asked = (read_paths(requests, runs).withColumn("key", F.explode(request_keys()))
              .select("key", F.when(F.col("key.way") == "glob", F.col("path")).alias("glob"), "last_success")
              .groupBy("key", "glob").agg(F.max("last_success").alias("last_success")))
     reads = (files.select("object_id", "path", F.explode(file_keys()).alias("key"))
-             .join(asked, "key").where(F.col("glob").isNull() | glob_matches(F.col("glob"), F.col("path")))
+             .join(asked.hint("merge"), "key").where(F.col("glob").isNull() | glob_matches(F.col("glob"), F.col("path")))
              .groupBy("object_id").agg(F.max("last_success").alias("last_success")))
     return (files.join(reads, "object_id", "left")
             .where(F.col("last_success").isNull() | (F.col("last_success") <= F.col("modified_at")))

@@ -1,6 +1,9 @@
 """Plan properties that matter at scale: pruned scans and shuffle-free copies."""
 
+import re
+
 from haulage.plans import lines
+from haulage.plans.coverage import files_not_read
 from haulage.sources.selection import read_dataset
 from tests.conftest import tables_dir
 from tests.fixtures import write_lines
@@ -23,3 +26,17 @@ def test_copy_scan_has_no_shuffle(spark, workdir):
     write_lines(f"{workdir}/src/a.json", ['{"a": 1}', '{"a": 2}'])
     df = read_dataset(spark, "json", f"{workdir}/src")
     assert "Exchange" not in _plan(df)
+
+
+def _joins_of_keys(plan: str) -> set[str]:
+    """The kinds of join in which lookup keys meet."""
+    return set(re.findall(r"(\w+Join) \[[^\]]*\bkey#", plan))
+
+
+def _tables(spark, *names):
+    return (spark.read.parquet(f"{tables_dir()}/{name}.parquet") for name in names)
+
+
+def test_keys_of_unread_files_are_not_broadcast(spark):
+    plan = _plan(files_not_read(*_tables(spark, "objects", "transfer_requests", "transfer_runs")))
+    assert _joins_of_keys(plan) == {"SortMergeJoin"}
