@@ -41,7 +41,8 @@ def newest_file_read(reads: DataFrame, objects: DataFrame) -> DataFrame:
               .agg(F.max("modified_at").alias("newest")))
     asked = (reads.select("path", "format").distinct().withColumn("is_local", F.lit(True))
              .select("path", "format", F.explode(request_keys()).alias("key")))
-    return (asked.join(newest, "key").where(F.col("file").isNull() | glob_matches(F.col("path"), F.col("file")))
+    # Spark doesn't count the keys of each file and read when it picks a side to broadcast.
+    return (asked.join(newest.hint("merge"), "key").where(F.col("file").isNull() | glob_matches(F.col("path"), F.col("file")))
             .groupBy("path", "format").agg(F.max("newest").alias("newest")))
 
 

@@ -4,6 +4,7 @@ import re
 
 from haulage.plans import lines
 from haulage.plans.coverage import files_not_read
+from haulage.plans.staleness import latest_copies, newest_file_read
 from haulage.sources.selection import read_dataset
 from tests.conftest import tables_dir
 from tests.fixtures import write_lines
@@ -40,3 +41,9 @@ def _tables(spark, *names):
 def test_keys_of_unread_files_are_not_broadcast(spark):
     plan = _plan(files_not_read(*_tables(spark, "objects", "transfer_requests", "transfer_runs")))
     assert _joins_of_keys(plan) == {"SortMergeJoin"}
+
+
+def test_keys_of_the_newest_files_are_not_broadcast(spark):
+    requests, runs, objects = _tables(spark, "transfer_requests", "transfer_runs", "objects")
+    plan = _plan(newest_file_read(latest_copies(requests, runs), objects))
+    assert _joins_of_keys(plan) == {"SortMergeJoin"}
