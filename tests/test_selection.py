@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from haulage.sources.files import LISTING_TASKS, few_listing_tasks, read_text
 from haulage.sources.selection import (
     InputNotFoundError,
     WrongExtensionError,
@@ -92,3 +93,20 @@ def test_a_file_system_is_opened_once_for_many_paths(spark, tree):
     for name in ("a.txt", "b.txt", "b"):
         assert resolve_input(spark, "text", f"{tree}/d/{name}", systems).kind == "file"
     assert systems.locate(f"{tree}/d")[1] is systems.locate(f"{tree}/e")[1]
+
+
+def test_many_paths_are_listed_by_few_tasks(spark, workdir):
+    paths = [f"{workdir}/many/{i}.txt" for i in range(300)]
+    for path in paths:
+        write_lines(path, ["x"])
+    context, before = spark.sparkContext, spark.conf.get(LISTING_TASKS)
+    context.setJobGroup("many-paths", "")
+    lines = read_text(spark, paths)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("many-paths") for s in tracker.getJobInfo(j).stageIds]
+    assert 0 < sum(stage.numTasks for stage in stages) <= 4 * context.defaultParallelism
+    assert lines.count() == 300
+    with few_listing_tasks(spark), few_listing_tasks(spark):
+        pass
+    assert spark.conf.get(LISTING_TASKS) == before
