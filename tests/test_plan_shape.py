@@ -1,5 +1,6 @@
 """Plan properties that matter at scale: pruned scans and shuffle-free copies."""
 
+import datetime as dt
 import re
 
 from haulage.plans import lines
@@ -34,16 +35,25 @@ def _joins_of_keys(plan: str) -> set[str]:
     return set(re.findall(r"(\w+Join) \[[^\]]*\bkey#", plan))
 
 
-def _tables(spark, *names):
-    return (spark.read.parquet(f"{tables_dir()}/{name}.parquet") for name in names)
+def _store(spark):
+    """A listing, the requests that copy from it and their runs, each with one made-up row."""
+    day = dt.datetime(2026, 1, 1)
+    return (spark.createDataFrame([(1, "b", "in/a.csv", 5, day, "e", "text/csv")],
+                                  "object_id long, bucket_name string, object_key string, size_bytes long, "
+                                  "modified_at timestamp_ntz, etag string, content_type string"),
+            spark.createDataFrame([(1, day, "csv", "s3a://b/in/*", "s3a://c/out")],
+                                  "request_id long, submitted_at timestamp_ntz, file_type string, read_path string, "
+                                  "write_path string"),
+            spark.createDataFrame([(1, 1, day, "SUCCEEDED")],
+                                  "run_id long, request_id long, started_at timestamp_ntz, status string"))
 
 
 def test_keys_of_unread_files_are_not_broadcast(spark):
-    plan = _plan(files_not_read(*_tables(spark, "objects", "transfer_requests", "transfer_runs")))
+    plan = _plan(files_not_read(*_store(spark)))
     assert _joins_of_keys(plan) == {"SortMergeJoin"}
 
 
 def test_keys_of_the_newest_files_are_not_broadcast(spark):
-    requests, runs, objects = _tables(spark, "transfer_requests", "transfer_runs", "objects")
+    objects, requests, runs = _store(spark)
     plan = _plan(newest_file_read(latest_copies(requests, runs), objects))
     assert _joins_of_keys(plan) == {"SortMergeJoin"}
