@@ -93,20 +93,8 @@ def binary_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
         1 << bit for bit in range(longest.bit_length() - 1, -1, -1) if rest >> bit & 1]
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str,
-                   sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Training sequences of the texts of ``docs`` (doc_id, text), one row per piece.
-
-    Each document is its token ids and then the end id 1. Returns doc_id, start (the piece's
-    place in its document), length (a power of two up to ``sequence_tokens``, also a power of
-    two), doc_tokens, ids (little-endian 32-bit integers), sequence_id and offset (always 0,
-    since a piece fills its sequence). Rows come in runs of equal length, the buckets to draw
-    batches from. Null and empty texts are a lone end id; each row of a repeated id is packed
-    on its own; other columns are ignored; an empty table gives no rows.
-    """
-    if sequence_tokens < 1 or sequence_tokens & (sequence_tokens - 1):
-        raise ValueError("sequence_tokens must be a power of two")
-
+def _pieces(tokenizer_path: str, sequence_tokens: int):
+    """A task that turns (doc_id, text) batches into rows of pieces, longest first within about 2 MB."""
     def rows(pieces: list[tuple]) -> pa.RecordBatch:
         pieces.sort(key=lambda piece: -piece[2])
         doc, start, length, total, ids = zip(*pieces)
@@ -121,7 +109,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str,
         end, pieces, held = np.array([END_ID], "<u4").tobytes(), [], 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = memoryview(tokens.of_text(text.as_py() or "") + end)
+                # Arrow never lets go of a memoryview that it has read, so pieces are copies.
+                ids = tokens.of_text(text.as_py() or "") + end
                 total, start = len(ids) // 4, 0
                 for length in binary_lengths(total, sequence_tokens):
                     pieces.append((doc, start, length, total, ids[4 * start: 4 * (start + length)]))
@@ -133,9 +122,26 @@ def pack_documents(docs: DataFrame, tokenizer_path: str,
         if pieces:
             yield rows(pieces)
         give_back_memory()
+    return run
+
+
+def pack_documents(docs: DataFrame, tokenizer_path: str,
+                   sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Training sequences of the texts of ``docs`` (doc_id, text), one row per piece.
+
+    Each document is its token ids and then the end id 1. Returns doc_id, start (the piece's
+    place in its document), length (a power of two up to ``sequence_tokens``, also a power of
+    two), doc_tokens, ids (little-endian 32-bit integers), sequence_id and offset (always 0,
+    since a piece fills its sequence). Rows come in runs of equal length, the buckets to draw
+    batches from. Null and empty texts are a lone end id; each row of a repeated id is packed
+    on its own; other columns are ignored; an empty table gives no rows.
+    """
+    if sequence_tokens < 1 or sequence_tokens & (sequence_tokens - 1):
+        raise ValueError("sequence_tokens must be a power of two")
 
     return (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(run, "doc_id long, start long, length long, doc_tokens long, ids binary")
+            .mapInArrow(_pieces(tokenizer_path, sequence_tokens),
+                        "doc_id long, start long, length long, doc_tokens long, ids binary")
             .withColumn("sequence_id", F.monotonically_increasing_id())
             .withColumn("offset", F.lit(0).cast("long")))
 

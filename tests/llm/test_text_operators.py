@@ -5,9 +5,11 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -204,3 +206,18 @@ def test_checksum_of_a_piece_is_that_of_its_ids(spark):
     ids = np.array([7, 1], "<u4").tobytes()
     row = spark.createDataFrame([(bytearray(ids),)], "ids binary").selectExpr("crc32(ids) as crc").first()
     assert row.crc == zlib.crc32(ids)
+
+
+def test_packing_keeps_no_tokens_of_texts_that_are_done():
+    batch = pa.record_batch({"doc_id": pa.array(range(200), pa.int64()), "text": ["one two three " * 1000] * 200})
+    task = packing._pieces(packing.default_tokenizer(), 2048)
+
+    def length() -> int:
+        return sum(sum(out["length"].to_pylist()) for out in task(iter([batch])))
+
+    tokens = length()  # fills the table of known words
+    tracemalloc.start()
+    assert length() == tokens
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < tokens  # bytes, of which each token takes four
